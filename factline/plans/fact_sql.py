@@ -214,7 +214,7 @@ SELECT 'freight_value', count(*) FILTER (WHERE freight_value IS NULL) FROM items
 """
 
 # Number text to double, as a reusable expression over a column named {c}.
-_NUMBER = (
+NUMBER_TEXT_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
     "|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\\s*') "
     "THEN CASE WHEN lower({c}) LIKE '%nan%' THEN 'NaN'::DOUBLE "
@@ -225,7 +225,7 @@ STATUS_FILTER_SQL = "SELECT * FROM order_headers WHERE order_status = 'delivered
 
 CAST_NUMERIC_SQL = f"""
 SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date,
-       {_NUMBER.format(c='price')} AS price, {_NUMBER.format(c='freight_value')} AS freight_value
+       {NUMBER_TEXT_SQL.format(c='price')} AS price, {NUMBER_TEXT_SQL.format(c='freight_value')} AS freight_value
 FROM order_items
 """
 
