@@ -78,7 +78,7 @@ def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.01) ->
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
 
 
-def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, rsd: float = 0.02) -> DataFrame:
     """Per group: HyperLogLog++ estimate of distinct values of ``column``."""
     return df.groupBy(group).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
 

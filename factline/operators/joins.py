@@ -38,11 +38,18 @@ def join_customers(left: DataFrame, customers: DataFrame, key: str = "customer_i
     return joined.select(*left.columns, *customer_cols)
 
 
-def join_loss(left: DataFrame, right: DataFrame, keys: Sequence[str], stage: str) -> DataFrame:
+def join_loss(left: DataFrame, right: DataFrame, keys: Sequence[str], stage: str,
+              right_unique: bool = False) -> DataFrame:
     """One row: ``left_rows``, ``matched_rows`` (left rows with at least one
     match on ``keys``), ``unmatched_rows``. NULL keys never match.
+
+    Set ``right_unique`` when the right side has at most one row per key; the
+    distinct that keeps the left join from adding rows is then skipped.
     """
-    flags = right.select(*keys).distinct().withColumn(_MATCHED, F.lit(True))
+    right_keys = right.select(*keys)
+    if not right_unique:
+        right_keys = right_keys.distinct()
+    flags = right_keys.withColumn(_MATCHED, F.lit(True))
     joined = left.select(*keys).join(flags, list(keys), "left")
     return joined.agg(
         F.count(F.lit(1)).alias("left_rows"),

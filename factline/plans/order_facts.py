@@ -62,6 +62,9 @@ class ItemStages:
     not_null: DataFrame
     dedup: DataFrame
     valid: DataFrame
+    #: The dedup survivors with their parsed price and freight, and
+    #: ``valid_number`` telling whether both are valid numbers.
+    survivors: DataFrame
 
 
 @dataclass(frozen=True)
@@ -97,13 +100,14 @@ def item_stages(items: DataFrame, carry: Sequence[str] = ()) -> ItemStages:
     parsed = not_null.withColumns({_PRICE: parse_double("price"), _FREIGHT: parse_double("freight_value")})
     ranked = dedup_by_key(parsed, c.key, (*c.tie_break, *carry), partition_by=("order_id",))
     dedup = ranked.drop(_PRICE, _FREIGHT)
+    survivors = ranked.withColumn("valid_number", is_valid_number(_PRICE) & is_valid_number(_FREIGHT))
     valid = (
         ranked.where(is_valid_number(_PRICE) & is_valid_number(_FREIGHT))
         .withColumns({"price": F.col(_PRICE), "freight_value": F.col(_FREIGHT)})
         .drop(_PRICE, _FREIGHT)
         .transform(add_total_value)
     )
-    return ItemStages(raw, not_null, dedup, valid)
+    return ItemStages(raw, not_null, dedup, valid, survivors)
 
 
 def order_stages(orders: DataFrame, allowed: Sequence[str] = DELIVERED_STATUSES) -> OrderStages:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factline.contracts import DELIVERED_STATUSES, ORDER_ITEMS
+from factline.contracts import DELIVERED_STATUSES
 from factline.functions import parse_double
 from factline.operators.joins import join_loss
 from factline.plans.order_facts import FactBuild, item_stages
@@ -41,6 +41,12 @@ def _count(df: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def _counts(df: DataFrame, stages: dict[str, F.Column]) -> DataFrame:
+    """Several stage counts from one aggregate over ``df``, one row per stage."""
+    wide = df.agg(*[expr.alias(stage) for stage, expr in stages.items()])
+    return wide.unpivot([], list(stages), "stage", "row_count")
+
+
 def stage_frames(build: FactBuild) -> dict[str, DataFrame]:
     return {
         "customers_raw": build.customers.raw,
@@ -58,10 +64,38 @@ def stage_frames(build: FactBuild) -> dict[str, DataFrame]:
     }
 
 
-def stage_counts(build: FactBuild) -> DataFrame:
-    """``(stage, row_count)`` after each stage of the build, in build order."""
-    frames = stage_frames(build)
-    return reduce(DataFrame.unionByName, [_count(frames[s], s) for s in STAGES])
+def stage_counts(build: FactBuild, allowed=DELIVERED_STATUSES) -> DataFrame:
+    """``(stage, row_count)`` after each stage of the build.
+
+    Stages that follow each other on one table are counted by one aggregate
+    over the later stage's input: the dedup survivors give both the dedup
+    count and the delivered (or valid-number) count, and one left join of the
+    item-order rows with the customers gives both the first join's count and
+    the output count. Each table is therefore shuffled once, and the raw and
+    not-NULL counts are plain scans.
+    """
+    one = F.count(F.lit(1))
+    matched = "__customer_found"
+    customers = build.customers.clean.select("customer_id").withColumn(matched, F.lit(True))
+    joined = build.joined_orders.select("customer_id").join(customers, "customer_id", "left")
+    parts = [
+        _count(build.customers.raw, "customers_raw"),
+        _count(build.customers.dedup, "customers_dedup"),
+        _count(build.orders.raw, "orders_raw"),
+        _count(build.orders.not_null, "orders_not_null"),
+        _counts(build.orders.dedup, {
+            "orders_dedup": one,
+            "orders_delivered": F.count_if(F.col("order_status").isin(list(allowed))),
+        }),
+        _count(build.items.raw, "items_raw"),
+        _count(build.items.not_null, "items_not_null"),
+        _counts(build.items.survivors, {
+            "items_dedup": one,
+            "items_valid_numeric": F.count_if("valid_number"),
+        }),
+        _counts(joined, {"joined_orders": one, "output": F.count_if(F.col(matched).isNotNull())}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Each reason is the difference between two consecutive stage counts.
@@ -100,9 +134,15 @@ def drop_reasons(build: FactBuild) -> DataFrame:
 
 
 def join_loss_report(build: FactBuild) -> DataFrame:
-    """Left rows, matched and unmatched rows at each of the two joins."""
-    first = join_loss(build.items.valid, build.orders.delivered, ["order_id"], "items_orders")
-    second = join_loss(build.joined_orders, build.customers.clean, ["customer_id"], "facts_customers")
+    """Left rows, matched and unmatched rows at each of the two joins.
+
+    Both right sides are unique on the join key after their dedup, so the
+    match flags are joined on directly, without a distinct.
+    """
+    first = join_loss(build.items.valid, build.orders.delivered, ["order_id"], "items_orders",
+                      right_unique=True)
+    second = join_loss(build.joined_orders, build.customers.clean, ["customer_id"], "facts_customers",
+                       right_unique=True)
     return first.unionByName(second)
 
 
@@ -134,13 +174,3 @@ def invalid_numeric_profile(items: DataFrame, columns=("price", "freight_value")
     return counts.unpivot([], list(columns), "column_name", "null_count")
 
 
-__all__ = [
-    "ORDER_ITEMS",
-    "STAGES",
-    "drop_reasons",
-    "fact_quality_counts",
-    "invalid_numeric_profile",
-    "join_loss_report",
-    "stage_counts",
-    "status_profile",
-]
