@@ -15,9 +15,10 @@ def join_items_orders(items: DataFrame, orders: DataFrame, key: str = "order_id"
     """Inner equi-join of cleaned items with cleaned orders; unmatched items vanish.
 
     Orders are unique per key after the dedup, so the join never adds rows.
-    Both sides arrive hash-partitioned by the key (see ``dedup_by_key``), so
-    the sort-merge join needs no further shuffle; Spark's adaptive execution
-    may still switch to a broadcast when a side turns out small at run time.
+    The order side arrives hash-partitioned by the key from its dedup; Spark
+    picks the strategy (a broadcast only under its size threshold, which
+    adaptive execution re-checks with the real sizes at run time) and splits
+    skewed partitions of a sort-merge join.
     """
     order_cols = [c for c in orders.columns if c != key]
     item_cols = [c for c in items.columns if c != key]

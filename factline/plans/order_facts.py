@@ -13,10 +13,14 @@ while a cancelled or malformed copy can win a dedup and then be filtered out,
 losing the key. Inputs are projected to their contract columns first, so the
 scans read only those columns and stray columns cannot collide in the joins.
 
-Partitioning: items are hash-partitioned by ``order_id`` before their dedup
-(a subset of their key), orders by their key ``order_id``, customers by
-``customer_id``. The first join therefore needs no shuffle, and the second
-shuffles only the joined rows. Nothing here runs a Spark job.
+Partitioning: every dedup is a ranked window over its full key, which Spark
+plans with a partial group limit before the shuffle, so copies of one key
+(however many) are cut down on each input partition and never reach one task
+whole. Orders are then already partitioned by ``order_id`` and customers by
+``customer_id``, which the joins reuse; the items are shuffled once more by
+``order_id`` after their dedup, and the joined rows by ``customer_id``. A hot
+join key left after the dedups is split by adaptive execution's skew-join
+handling. Nothing here runs a Spark job.
 """
 
 from __future__ import annotations
@@ -98,7 +102,7 @@ def item_stages(items: DataFrame, carry: Sequence[str] = ()) -> ItemStages:
     raw = project(items, c, carry)
     not_null = drop_critical_nulls(raw, c.critical)
     parsed = not_null.withColumns({_PRICE: parse_double("price"), _FREIGHT: parse_double("freight_value")})
-    ranked = dedup_by_key(parsed, c.key, (*c.tie_break, *carry), partition_by=("order_id",))
+    ranked = dedup_by_key(parsed, c.key, (*c.tie_break, *carry))
     dedup = ranked.drop(_PRICE, _FREIGHT)
     survivors = ranked.withColumn("valid_number", is_valid_number(_PRICE) & is_valid_number(_FREIGHT))
     valid = (

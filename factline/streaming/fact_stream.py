@@ -1,7 +1,7 @@
 """Keep the fact table and revenue per city current as item files stream in.
 
 Items arrive as a stream; order headers and customers are tables, cleaned
-once per micro-batch as the fact build cleans them. Per item key the stream
+as the fact build cleans them, once per stream start. Per item key the stream
 keeps the least raw item row (a stateful aggregation, see ``upserts``). Each
 micro-batch emits the keys whose survivor it touched; for those keys it
 writes a fact change row (the new fact, or a tombstone when the survivor is
@@ -142,8 +142,13 @@ def start_fact_stream(
     revenue_root: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the stream; ``revenue_root`` also keeps revenue per city."""
-    dims = order_dimensions(orders_clean, customers_clean)
+    """Start the stream; ``revenue_root`` also keeps revenue per city.
+
+    The delivered orders with their customers are cleaned once and persisted
+    for all micro-batches (lost blocks are recomputed from the tables);
+    restart the stream to pick up changed orders or customers.
+    """
+    dims = order_dimensions(orders_clean, customers_clean).persist()
     return (
         changed_survivors(items)
         .writeStream.outputMode("update")
