@@ -78,9 +78,18 @@ def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.01) ->
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
 
 
-def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, rsd: float = 0.02) -> DataFrame:
-    """Per group: HyperLogLog++ estimate of distinct values of ``column``."""
-    return df.groupBy(group).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
+def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, lg_config_k: int = 12) -> DataFrame:
+    """Per group: sketch estimate of the distinct values of ``column``.
+
+    Uses Spark's DataSketches HLL sketch: a small group is kept as a list of
+    hash coupons, so its estimate is practically exact, and a large one in
+    ``2**lg_config_k`` registers (relative error about ``1.04 / 2**(k/2)``,
+    1.6% for k = 12). Sketches are built per partition and merged after the
+    shuffle, so a hot group costs one small sketch per partition.
+    """
+    return df.groupBy(group).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("bigint").alias(name)
+    )
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
