@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from factline.contracts import MIN_INPUT_ROWS, TableContract
 from factline.errors import ContractError, GateError
@@ -177,7 +176,3 @@ def check_output_rows(fact_rows: int) -> None:
     if fact_rows <= 0:
         raise GateError("The fact build produced no rows; nothing is written")
 
-
-EMPTY_COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)

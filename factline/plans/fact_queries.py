@@ -38,7 +38,7 @@ from factline.plans.order_facts import (
     item_stages,
     order_stages,
 )
-from factline.functions import parse_iso_timestamp
+from factline.functions import money_sum, parse_iso_timestamp
 from factline.sources.tables import read_order_tables, read_table
 
 
@@ -246,3 +246,17 @@ def approx_total_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_quantiles(order_facts(spark, folder), "total_value", (0.5, 0.9, 0.99))
 
 
+def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: delivered item rows, distinct orders and exact revenue.
+
+    The seller is carried through the fact build with the item; one seller
+    holding a large share of the items is aggregated partially on every
+    partition before the shuffle, so it never lands whole in one task.
+    """
+    joined = fact_build(spark, folder, carry=("seller_id",)).joined
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        money_sum("total_value").alias("total_revenue"),
+    )
+

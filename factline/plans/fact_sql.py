@@ -329,3 +329,18 @@ FROM (VALUES ('customers', 'customer_id'), ('customers', 'customer_city'), ('cus
              ('order_items', 'order_id'), ('order_items', 'order_item_id'),
              ('order_items', 'price'), ('order_items', 'freight_value')) AS t(table_name, column_name)
 """
+
+SELLER_REVENUE_SQL = FACT_BUILD_SQL + f"""
+, item_sellers AS (
+    SELECT order_id, order_item_id, seller_id FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id, order_item_id
+            ORDER BY price ASC NULLS LAST, freight_value ASC NULLS LAST, seller_id ASC NULLS LAST) AS rn
+        FROM order_items WHERE order_id IS NOT NULL AND price IS NOT NULL) WHERE rn = 1
+)
+SELECT s.seller_id, count(*) AS item_count, count(DISTINCT j.order_id) AS order_count,
+       {REVENUE_SQL} AS total_revenue
+FROM joined j JOIN item_sellers s
+  ON j.order_id = s.order_id AND j.order_item_id IS NOT DISTINCT FROM s.order_item_id
+GROUP BY s.seller_id
+"""

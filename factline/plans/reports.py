@@ -47,23 +47,6 @@ def _counts(df: DataFrame, stages: dict[str, F.Column]) -> DataFrame:
     return wide.unpivot([], list(stages), "stage", "row_count")
 
 
-def stage_frames(build: FactBuild) -> dict[str, DataFrame]:
-    return {
-        "customers_raw": build.customers.raw,
-        "customers_dedup": build.customers.dedup,
-        "orders_raw": build.orders.raw,
-        "orders_not_null": build.orders.not_null,
-        "orders_dedup": build.orders.dedup,
-        "orders_delivered": build.orders.delivered,
-        "items_raw": build.items.raw,
-        "items_not_null": build.items.not_null,
-        "items_dedup": build.items.dedup,
-        "items_valid_numeric": build.items.valid,
-        "joined_orders": build.joined_orders,
-        "output": build.facts,
-    }
-
-
 def stage_counts(build: FactBuild, allowed=DELIVERED_STATUSES) -> DataFrame:
     """``(stage, row_count)`` after each stage of the build.
 

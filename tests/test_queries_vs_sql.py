@@ -46,6 +46,7 @@ CASES = {
     "stage_counts": (fq.stage_counts, sql.STAGE_COUNTS_SQL),
     "drop_reasons": (fq.drop_reasons, sql.DROP_REASONS_SQL),
     "join_loss_report": (fq.join_loss_report, sql.JOIN_LOSS_REPORT_SQL),
+    "seller_revenue": (fq.seller_revenue, sql.SELLER_REVENUE_SQL),
 }
 
 
