@@ -76,6 +76,8 @@ def current_facts_log(log: DataFrame) -> DataFrame:
 
 
 def revenue_parts(df: DataFrame, sign: int) -> DataFrame:
+    """Per fact row, its signed contribution: one row, and its money split into
+    a finite decimal part and counts of +Infinity, -Infinity and NaN."""
     v = F.col("total_value")
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     s = F.lit(sign)
@@ -96,26 +98,31 @@ def process_batch(
     fact_root: str,
     revenue_root: str | None,
 ) -> None:
-    """Apply one micro-batch of changed survivors to the fact and revenue logs."""
+    """Apply one micro-batch of changed survivors to the fact and revenue logs.
+
+    The fact changes are persisted: they feed the fact log, the revenue
+    changes and the key lookup, so the stateful aggregation behind the batch
+    runs once.
+    """
     spark = survivors.sparkSession
-    keys = survivors.select(*KEY)
-    cast = survivors.select(
-        *KEY, parse_double("price").alias("price"), parse_double("freight_value").alias("freight_value")
-    )
-    valid = is_valid_number("price") & is_valid_number("freight_value")
-    joined = cast.join(dims, "order_id", "left")
-    present = valid & F.col("customer_id").isNotNull()
-    changes = joined.select(
-        "order_item_id",
-        "order_id",
-        *[
-            (F.when(present, total_value("price", "freight_value")) if c == "total_value"
-             else F.when(present, F.col(c))).alias(c)
-            for c in FACT_COLUMNS if c != "order_id"
-        ],
-        present.alias("present"),
-    ).select(*FACT_LOG_SCHEMA.fieldNames()).persist()
+    changes = None
     try:
+        parsed = survivors.select(
+            *KEY, parse_double("price").alias("price"), parse_double("freight_value").alias("freight_value")
+        )
+        joined = parsed.join(dims, "order_id", "left")
+        present = is_valid_number("price") & is_valid_number("freight_value") & F.col("customer_id").isNotNull()
+        changes = joined.select(
+            "order_item_id",
+            "order_id",
+            *[
+                (F.when(present, total_value("price", "freight_value")) if c == "total_value"
+                 else F.when(present, F.col(c))).alias(c)
+                for c in FACT_COLUMNS if c != "order_id"
+            ],
+            present.alias("present"),
+        ).select(*FACT_LOG_SCHEMA.fieldNames()).persist()
+        keys = changes.select(*KEY)
         if revenue_root is not None:
             earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA).where(F.col(BATCH_ID) < batch_id)
             same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
@@ -130,7 +137,8 @@ def process_batch(
             write_batch(per_city, revenue_root, batch_id)
         write_batch(changes, fact_root, batch_id)
     finally:
-        changes.unpersist()
+        if changes is not None:
+            changes.unpersist()
 
 
 def start_fact_stream(
