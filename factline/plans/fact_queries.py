@@ -260,3 +260,32 @@ def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
         money_sum("total_value").alias("total_revenue"),
     )
 
+
+_DELIVERY_DATES = ("order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: delivered orders, orders delivered after the promised
+    day, and the mean days from purchase to delivery.
+
+    Orders are cleaned as in the fact build, carrying their delivery dates
+    (which also extend the dedup tie-break, so a copy with a delivery time
+    wins over one without). Days are UTC calendar days; the mean is taken
+    over orders with both times, from an exact sum of microseconds.
+    """
+    orders = order_stages(read_table(spark, folder, ORDER_HEADERS.name), carry=_DELIVERY_DATES).delivered
+    orders = orders.withColumns({c: parse_iso_timestamp(c) for c in _DELIVERY_DATES})
+    customers = customer_stages(read_table(spark, folder, CUSTOMERS.name)).clean
+    joined = orders.join(customers, "customer_id", "inner")
+
+    def day(c: str):
+        return F.floor(F.unix_micros(c) / F.lit(86_400_000_000))
+
+    delivered, promised = _DELIVERY_DATES
+    duration = F.unix_micros(delivered) - F.unix_micros("order_purchase_timestamp")
+    return joined.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(day(delivered) > day(promised)).alias("late_orders"),
+        F.round(F.avg(duration) / F.lit(86_400_000_000), 2).alias("avg_delivery_days"),
+    )
+

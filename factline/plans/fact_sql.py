@@ -344,3 +344,35 @@ FROM joined j JOIN item_sellers s
   ON j.order_id = s.order_id AND j.order_item_id IS NOT DISTINCT FROM s.order_item_id
 GROUP BY s.seller_id
 """
+
+# Text to timestamp as in the fact build, for a column named {c}.
+TIMESTAMP_TEXT_SQL = (
+    "CASE WHEN regexp_full_match({c}, "
+    "'\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?Z?)?\\s*') "
+    "THEN try_strptime(trim({c}, chr(32) || chr(9) || chr(10) || chr(13)), "
+    "['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%d %H:%M:%S.%f', "
+    "'%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%d %H:%M', '%Y-%m-%dT%H:%M', "
+    "'%Y-%m-%dT%H:%MZ', '%Y-%m-%d']) END"
+)
+
+DELIVERY_PERFORMANCE_SQL = FACT_BUILD_SQL + f"""
+, delivery_orders AS (
+    SELECT order_id, customer_id,
+           {TIMESTAMP_TEXT_SQL.format(c='order_purchase_timestamp')} AS purchased,
+           {TIMESTAMP_TEXT_SQL.format(c='order_delivered_customer_date')} AS delivered,
+           {TIMESTAMP_TEXT_SQL.format(c='order_estimated_delivery_date')} AS promised
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id
+            ORDER BY customer_id ASC NULLS LAST, order_status ASC NULLS LAST,
+                     order_purchase_timestamp ASC NULLS LAST, order_delivered_customer_date ASC NULLS LAST,
+                     order_estimated_delivery_date ASC NULLS LAST) AS rn
+        FROM order_headers WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)
+    WHERE rn = 1 AND order_status = 'delivered'
+)
+SELECT c.customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE floor(epoch_us(delivered) / 86400000000) > floor(epoch_us(promised) / 86400000000)) AS late_orders,
+       round(avg(epoch_us(delivered) - epoch_us(purchased)) / 86400000000, 2) AS avg_delivery_days
+FROM delivery_orders o JOIN customers_clean c ON o.customer_id = c.customer_id
+GROUP BY c.customer_state
+"""

@@ -114,12 +114,14 @@ def item_stages(items: DataFrame, carry: Sequence[str] = ()) -> ItemStages:
     return ItemStages(raw, not_null, dedup, valid, survivors)
 
 
-def order_stages(orders: DataFrame, allowed: Sequence[str] = DELIVERED_STATUSES) -> OrderStages:
-    """Cleaned order headers stage by stage."""
+def order_stages(orders: DataFrame, allowed: Sequence[str] = DELIVERED_STATUSES,
+                 carry: Sequence[str] = ()) -> OrderStages:
+    """Cleaned order headers stage by stage. ``carry`` keeps extra columns
+    through the build and extends the tie-break, as for the items."""
     c = ORDER_HEADERS
-    raw = project(orders, c)
+    raw = project(orders, c, carry)
     not_null = drop_critical_nulls(raw, c.critical)
-    dedup = dedup_by_key(not_null, c.key, c.tie_break)
+    dedup = dedup_by_key(not_null, c.key, (*c.tie_break, *carry))
     delivered = status_filter(dedup, allowed=allowed).transform(parse_timestamps)
     return OrderStages(raw, not_null, dedup, delivered)
 

@@ -47,6 +47,7 @@ CASES = {
     "drop_reasons": (fq.drop_reasons, sql.DROP_REASONS_SQL),
     "join_loss_report": (fq.join_loss_report, sql.JOIN_LOSS_REPORT_SQL),
     "seller_revenue": (fq.seller_revenue, sql.SELLER_REVENUE_SQL),
+    "delivery_performance": (fq.delivery_performance, sql.DELIVERY_PERFORMANCE_SQL),
 }
 
 

@@ -150,3 +150,15 @@ def test_run_latest_snapshot_reports_missing_tables(spark, scratch_dir):
     write_csv(tables(spark)["customers"], f"{scratch_dir}/in/20240201_000000/customers")
     with pytest.raises(SnapshotError, match=r"order_headers.*order_items"):
         run_latest_snapshot(spark, f"{scratch_dir}/in", f"{scratch_dir}/runs", f"{scratch_dir}/audit")
+
+
+def test_csv_inferred_types(spark, scratch_dir):
+    from factline.sources.csv import read_csv_inferred
+    from factline.sources.snapshots import write_csv
+    df = spark.createDataFrame([("o1", 1, "10.50", "2.00"), ("o2", 2, "N/A", "1.00"), ("o3", None, "", "0.5")],
+                               "order_id string, order_item_id bigint, price string, freight_value string")
+    write_csv(df, f"{scratch_dir}/items")
+    inferred = dict(read_csv_inferred(spark, f"{scratch_dir}/items").dtypes)
+    assert inferred == {"order_id": "string", "order_item_id": "int", "price": "string", "freight_value": "double"}
+    text = dict(read_csv_text(spark, f"{scratch_dir}/items").dtypes)
+    assert set(text.values()) == {"string"}
