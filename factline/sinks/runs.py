@@ -93,13 +93,16 @@ def publish_table(
     The table reads the files in place, every run folder included; call
     ``refresh_table`` after each run so queries see new files.
     """
-    where = f" LOCATION '{database_location}'" if database_location else ""
+    def quoted(path: str) -> str:
+        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    where = f" LOCATION {quoted(database_location)}" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     name = f"`{database}`.`{table}`"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{root}'"
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(root)}"
     )
     return f"{database}.{table}"
 
