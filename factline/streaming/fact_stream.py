@@ -152,11 +152,19 @@ def start_fact_stream(
 ) -> StreamingQuery:
     """Start the stream; ``revenue_root`` also keeps revenue per city.
 
-    The delivered orders with their customers are cleaned once and persisted
-    for all micro-batches (lost blocks are recomputed from the tables);
-    restart the stream to pick up changed orders or customers.
+    The delivered orders with their customers are cleaned once, hash
+    partitioned and sorted by ``order_id``, and persisted for all
+    micro-batches (lost blocks are recomputed from the tables): each batch
+    then shuffles only its own rows to meet them, and the join does not sort
+    or move the dimension rows again. Restart the stream to pick up changed
+    orders or customers.
     """
-    dims = order_dimensions(orders_clean, customers_clean).persist()
+    dims = (
+        order_dimensions(orders_clean, customers_clean)
+        .repartition("order_id")
+        .sortWithinPartitions("order_id")
+        .persist()
+    )
     return (
         changed_survivors(items)
         .writeStream.outputMode("update")
