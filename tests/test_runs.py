@@ -162,3 +162,31 @@ def test_csv_inferred_types(spark, scratch_dir):
     assert inferred == {"order_id": "string", "order_item_id": "int", "price": "string", "freight_value": "double"}
     text = dict(read_csv_text(spark, f"{scratch_dir}/items").dtypes)
     assert set(text.values()) == {"string"}
+
+
+def test_csv_short_long_and_header_only_files(spark, scratch_dir):
+    import os
+    os.makedirs(f"{scratch_dir}/ragged")
+    with open(f"{scratch_dir}/ragged/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("a,b,c\n1,2\n3,4,5,6\n,\"\",x\n")
+    rows = [tuple(r) for r in read_csv_text(spark, f"{scratch_dir}/ragged").collect()]
+    assert rows == [("1", "2", None), ("3", "4", "5"), (None, None, "x")]
+    os.makedirs(f"{scratch_dir}/header_only")
+    with open(f"{scratch_dir}/header_only/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("a,b\n")
+    header_only = read_csv_text(spark, f"{scratch_dir}/header_only")
+    assert header_only.columns == ["a", "b"] and header_only.count() == 0
+
+
+def test_one_empty_table_passes_the_input_gate(spark, scratch_dir):
+    from factline.operators.quality import check_min_input, min_input_report
+    t = tables(spark)
+    t["customers"] = t["customers"].limit(0)
+    row = min_input_report(t).first()
+    check_min_input(row)
+    assert (row.total_rows, row.min_rows, row.passed) == (23, 1, True)
+    snap = land_snapshot(spark, t, f"{scratch_dir}/in", "20240101_000000")
+    with pytest.raises(GateError, match="no rows"):
+        run_fact_job(spark, snap, f"{scratch_dir}/runs", "r", f"{scratch_dir}/audit")
+    audit = read_audit(spark, f"{scratch_dir}/audit").first()
+    assert (audit.status, audit.input_row_count, audit.output_row_count) == ("failed", 23, 0)
