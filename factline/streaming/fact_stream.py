@@ -100,9 +100,9 @@ def process_batch(
 ) -> None:
     """Apply one micro-batch of changed survivors to the fact and revenue logs.
 
-    The fact changes are persisted: they feed the fact log, the revenue
-    changes and the key lookup, so the stateful aggregation behind the batch
-    runs once.
+    With a revenue log the fact changes are persisted: they then feed the
+    fact log, the revenue changes and the key lookup, and the stateful
+    aggregation behind the batch should run once.
     """
     spark = survivors.sparkSession
     changes = None
@@ -121,9 +121,10 @@ def process_batch(
                 for c in FACT_COLUMNS if c != "order_id"
             ],
             present.alias("present"),
-        ).select(*FACT_LOG_SCHEMA.fieldNames()).persist()
-        keys = changes.select(*KEY)
+        ).select(*FACT_LOG_SCHEMA.fieldNames())
         if revenue_root is not None:
+            changes = changes.persist()
+            keys = changes.select(*KEY)
             earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA).where(F.col(BATCH_ID) < batch_id)
             same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
                 keys["order_item_id"]
