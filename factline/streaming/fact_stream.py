@@ -17,10 +17,12 @@ exactly what adding it added.
 Both logs are written one folder per batch id with overwrite, so a batch
 replayed after a restart neither loses nor repeats its changes.
 
-Scaling note: finding the previous facts of a batch's changed keys joins
-them with the fact log; with a long log, compact it periodically (rewrite
-the current facts as one batch) so that lookup stays proportional to the
-current table rather than to the whole history.
+Scaling note: the previous facts are looked up only for keys that may have
+been seen in an earlier batch (flagged by the stateful aggregation); a batch
+of new keys only, the common case, reads nothing back. When a lookup is
+needed it joins those keys with the fact log, so a long-running stream
+should have its log compacted (the current facts rewritten as one batch)
+to keep that join proportional to the current table.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from factline.contracts import FACT_COLUMNS, FACT_SCHEMA, ORDER_ITEMS
 from factline.functions import is_valid_number, parse_double, total_value
 from factline.operators.quality import drop_critical_nulls
 from factline.streaming.changelog import BATCH_ID, read_batches, write_batch
-from factline.streaming.upserts import least_per_key
+from factline.streaming.upserts import least_struct
 
 KEY = ("order_id", "order_item_id")
 
@@ -56,9 +58,33 @@ REVENUE_LOG_SCHEMA = T.StructType(
 
 
 def changed_survivors(items: DataFrame) -> DataFrame:
-    """Stream of (key, least raw price and freight) for every key a batch touches."""
+    """Stream of (key, least raw price and freight) for every key a batch touches.
+
+    ``seen_before`` is true when the key may have had rows in an earlier
+    micro-batch: the aggregation also keeps, per key, the range of batch
+    times and of input-file hashes of its rows. Every file belongs to one
+    batch, so a key seen earlier always spans two files (or two batch
+    times); a key whose copies only came in one batch may be flagged too,
+    which costs a lookup but never a wrong result.
+    """
     rows = drop_critical_nulls(items.select(*ORDER_ITEMS.columns), ORDER_ITEMS.critical)
-    return least_per_key(rows, KEY, ORDER_ITEMS.tie_break, ORDER_ITEMS.tie_break)
+    rows = rows.withColumns({
+        "__batch_time": F.current_timestamp(),
+        "__file": F.xxhash64(F.input_file_name()),
+    })
+    agg = rows.groupBy(*KEY).agg(
+        F.min(least_struct(ORDER_ITEMS.tie_break, ORDER_ITEMS.tie_break)).alias("__least"),
+        F.min("__batch_time").alias("__first_time"),
+        F.max("__batch_time").alias("__last_time"),
+        F.min("__file").alias("__first_file"),
+        F.max("__file").alias("__last_file"),
+    )
+    seen_before = (F.col("__first_time") < F.col("__last_time")) | (F.col("__first_file") != F.col("__last_file"))
+    return agg.select(
+        *KEY,
+        *[F.col(f"__least.{c}").alias(c) for c in ORDER_ITEMS.tie_break],
+        seen_before.alias("seen_before"),
+    )
 
 
 def order_dimensions(orders_clean: DataFrame, customers_clean: DataFrame) -> DataFrame:
@@ -108,7 +134,8 @@ def process_batch(
     changes = None
     try:
         parsed = survivors.select(
-            *KEY, parse_double("price").alias("price"), parse_double("freight_value").alias("freight_value")
+            *KEY, parse_double("price").alias("price"), parse_double("freight_value").alias("freight_value"),
+            "seen_before",
         )
         joined = parsed.join(dims, "order_id", "left")
         present = is_valid_number("price") & is_valid_number("freight_value") & F.col("customer_id").isNotNull()
@@ -121,22 +148,26 @@ def process_batch(
                 for c in FACT_COLUMNS if c != "order_id"
             ],
             present.alias("present"),
-        ).select(*FACT_LOG_SCHEMA.fieldNames())
+            "seen_before",
+        )
         if revenue_root is not None:
             changes = changes.persist()
-            keys = changes.select(*KEY)
-            earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA).where(F.col(BATCH_ID) < batch_id)
-            same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
-                keys["order_item_id"]
-            )
-            previous = current_facts_log(earlier.join(keys, same_key, "left_semi")).where("present")
+            keys = changes.where("seen_before").select(*KEY)
+            if keys.isEmpty():
+                previous = spark.createDataFrame([], FACT_LOG_SCHEMA)
+            else:
+                earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA).where(F.col(BATCH_ID) < batch_id)
+                same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
+                    keys["order_item_id"]
+                )
+                previous = current_facts_log(earlier.join(keys, same_key, "left_semi")).where("present")
             deltas = revenue_parts(changes.where("present"), 1).unionByName(revenue_parts(previous, -1))
             per_city = deltas.groupBy("customer_city").agg(
                 *[F.sum(c).cast(REVENUE_LOG_SCHEMA[c].dataType).alias(c)
                   for c in REVENUE_LOG_SCHEMA.fieldNames() if c != "customer_city"]
             )
             write_batch(per_city, revenue_root, batch_id)
-        write_batch(changes, fact_root, batch_id)
+        write_batch(changes.select(*FACT_LOG_SCHEMA.fieldNames()), fact_root, batch_id)
     finally:
         if changes is not None:
             changes.unpersist()
