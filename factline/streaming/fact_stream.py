@@ -20,9 +20,9 @@ replayed after a restart neither loses nor repeats its changes.
 Scaling note: the previous facts are looked up only for keys that may have
 been seen in an earlier batch (flagged by the stateful aggregation); a batch
 of new keys only, the common case, reads nothing back. When a lookup is
-needed it joins those keys with the fact log, so a long-running stream
-should have its log compacted (the current facts rewritten as one batch)
-to keep that join proportional to the current table.
+needed it joins those keys with the fact log, which is compacted every few
+batches (see ``changelog.compact``) so that join stays proportional to the
+current table rather than to the whole history.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factline.contracts import FACT_COLUMNS, FACT_SCHEMA, ORDER_ITEMS
 from factline.functions import is_valid_number, parse_double, total_value
 from factline.operators.quality import drop_critical_nulls
-from factline.streaming.changelog import BATCH_ID, read_batches, write_batch
+from factline.streaming.changelog import BATCH_ID, compact, read_batches, write_batch
 from factline.streaming.upserts import least_struct
 
 KEY = ("order_id", "order_item_id")
@@ -117,12 +117,27 @@ def revenue_parts(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def compact_facts(log: DataFrame) -> DataFrame:
+    """State of a fact log: the latest change per key, tombstones dropped."""
+    return current_facts_log(log).where("present")
+
+
+def compact_revenue(log: DataFrame) -> DataFrame:
+    """State of a revenue log: one summed row per city, empty cities dropped."""
+    sums = log.groupBy("customer_city").agg(
+        *[F.sum(c).cast(REVENUE_LOG_SCHEMA[c].dataType).alias(c)
+          for c in REVENUE_LOG_SCHEMA.fieldNames() if c != "customer_city"]
+    )
+    return sums.where(F.col("row_delta") != 0)
+
+
 def process_batch(
     survivors: DataFrame,
     batch_id: int,
     dims: DataFrame,
     fact_root: str,
     revenue_root: str | None,
+    compact_every: int | None = None,
 ) -> None:
     """Apply one micro-batch of changed survivors to the fact and revenue logs.
 
@@ -156,7 +171,7 @@ def process_batch(
             if keys.isEmpty():
                 previous = spark.createDataFrame([], FACT_LOG_SCHEMA)
             else:
-                earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA).where(F.col(BATCH_ID) < batch_id)
+                earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA, before=batch_id)
                 same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
                     keys["order_item_id"]
                 )
@@ -168,6 +183,10 @@ def process_batch(
             )
             write_batch(per_city, revenue_root, batch_id)
         write_batch(changes.select(*FACT_LOG_SCHEMA.fieldNames()), fact_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, fact_root, FACT_LOG_SCHEMA, batch_id, compact_facts)
+            if revenue_root is not None:
+                compact(spark, revenue_root, REVENUE_LOG_SCHEMA, batch_id, compact_revenue)
     finally:
         if changes is not None:
             changes.unpersist()
@@ -181,9 +200,14 @@ def start_fact_stream(
     checkpoint: str,
     revenue_root: str | None = None,
     trigger: dict | None = None,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Start the stream; ``revenue_root`` also keeps revenue per city.
 
+    Every ``compact_every`` batches the logs are compacted (see
+    ``changelog.compact``), so lookups and reads cost the current table, not
+    the whole history.
+
     The delivered orders with their customers are cleaned once, hash
     partitioned and sorted by ``order_id``, and persisted for all
     micro-batches (lost blocks are recomputed from the tables): each batch
@@ -200,7 +224,8 @@ def start_fact_stream(
     return (
         changed_survivors(items)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, dims, fact_root, revenue_root))
+        .foreachBatch(lambda df, batch_id: process_batch(
+            df, batch_id, dims, fact_root, revenue_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -20,7 +20,7 @@ from factline.contracts import ORDER_HEADERS
 from factline.operators.cleaning import status_filter
 from factline.operators.quality import drop_critical_nulls
 from factline.functions import parse_iso_timestamp
-from factline.streaming.changelog import BATCH_ID, read_batches, write_batch
+from factline.streaming.changelog import BATCH_ID, compact, read_batches, write_batch
 
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("purchase_hour", T.TimestampType()), T.StructField("order_count", T.LongType())]
@@ -38,12 +38,23 @@ def hourly_delivered_orders(headers: DataFrame, lateness: str = "6 hours") -> Da
     ).select(F.col("w.start").alias("purchase_hour"), "order_count")
 
 
+def latest_per_hour(log: DataFrame) -> DataFrame:
+    w = Window.partitionBy("purchase_hour").orderBy(F.col(BATCH_ID).desc())
+    return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+
+
 def start_hourly_orders(headers: DataFrame, sink_root: str, checkpoint: str,
-                        lateness: str = "6 hours", trigger: dict | None = None) -> StreamingQuery:
+                        lateness: str = "6 hours", trigger: dict | None = None,
+                        compact_every: int | None = 20) -> StreamingQuery:
+    def merge(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, sink_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, sink_root, HOURLY_SCHEMA, batch_id, latest_per_hour)
+
     return (
         hourly_delivered_orders(headers, lateness)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, sink_root, batch_id))
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -51,6 +62,4 @@ def start_hourly_orders(headers: DataFrame, sink_root: str, checkpoint: str,
 
 
 def read_hourly_orders(spark: SparkSession, sink_root: str) -> DataFrame:
-    log = read_batches(spark, sink_root, HOURLY_SCHEMA)
-    w = Window.partitionBy("purchase_hour").orderBy(F.col(BATCH_ID).desc())
-    return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").select(*HOURLY_SCHEMA.fieldNames())
+    return latest_per_hour(read_batches(spark, sink_root, HOURLY_SCHEMA)).select(*HOURLY_SCHEMA.fieldNames())

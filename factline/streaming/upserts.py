@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factline.contracts import CUSTOMERS, ORDER_HEADERS, TableContract
 from factline.operators.dedup import dedup_by_key
 from factline.operators.quality import drop_critical_nulls
-from factline.streaming.changelog import read_batches, write_batch
+from factline.streaming.changelog import compact, read_batches, write_batch
 
 _LEAST = "__least"
 
@@ -49,18 +49,27 @@ def start_upsert(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Merge a stream of raw rows into ``sink_root``, keyed by the contract key.
 
     Rows with a NULL critical column are dropped first. ``trigger`` is passed
     to ``DataStreamWriter.trigger`` (default: process what is available).
+    Every ``compact_every`` batches the log is compacted to one row per key.
     """
     rows = drop_critical_nulls(stream.select(*contract.columns), contract.critical)
     payload = [c for c in contract.columns if c not in contract.key]
     changed = least_per_key(rows, contract.key, contract.tie_break, payload)
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, sink_root, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, sink_root, df.schema, batch_id,
+                    lambda log: dedup_by_key(log, contract.key, contract.tie_break))
+
     writer = (
         changed.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, sink_root, batch_id))
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )

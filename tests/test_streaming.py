@@ -53,7 +53,7 @@ def test_customer_upsert_is_order_independent(spark, scratch_dir):
     turns = [[("c1", "b", "x"), (None, "z", None)], [("c1", "a", None), ("c2", None, "sp")],
              [("c1", "a", "y"), (None, "y", "q"), ("c2", "m", None)]]
     run_turns(spark, f"{scratch_dir}/src", turns, schema,
-              lambda s: start_customer_upsert(s, f"{scratch_dir}/state", f"{scratch_dir}/ck"))
+              lambda s: start_customer_upsert(s, f"{scratch_dir}/state", f"{scratch_dir}/ck", compact_every=2))
     got = sorted(read_upserted(spark, f"{scratch_dir}/state", CUSTOMERS, text_schema(CUSTOMERS.columns, CUSTOMERS)).collect(), key=str)
     assert [tuple(r) for r in got] == sorted([("c1", "a", "y"), ("c2", "m", None), (None, "y", "q")], key=str)
 
@@ -75,7 +75,7 @@ def test_hourly_orders_drop_rows_beyond_the_lateness_limit(spark, scratch_dir):
              [("c", "c", "delivered", "2022-01-02 12:00:00"), ("a", "c", "delivered", "2022-01-01 10:05:00")],
              [("d", "c", "delivered", "2022-01-01 11:00:00"), ("e", "c", "canceled", "2022-01-02 12:10:00")]]
     run_turns(spark, f"{scratch_dir}/src", turns, schema, lambda s: start_hourly_orders(
-        s, f"{scratch_dir}/hourly", f"{scratch_dir}/ck", lateness="2 hours"))
+        s, f"{scratch_dir}/hourly", f"{scratch_dir}/ck", lateness="2 hours", compact_every=2))
     got = {r.purchase_hour: r.order_count for r in read_hourly_orders(spark, f"{scratch_dir}/hourly").collect()}
     assert got == {datetime(2022, 1, 1, 10): 2, datetime(2022, 1, 2, 12): 1}
 
@@ -92,3 +92,30 @@ def test_snapshot_watch_runs_each_complete_snapshot_once(spark, scratch_dir):
     counts = {r.run_id: r["count"] for r in read_all_runs(spark, runs).groupBy("run_id").count().collect()}
     assert counts == {"20240101_000000": 4, "20240201_000000": 4}
     assert spark.read.parquet(audit).count() == 2
+
+
+def test_fact_stream_with_compaction_matches_without(spark, scratch_dir):
+    customers, orders, _ = edge_tables(spark)
+    turns = [
+        [("o1", 1, "11.00", "2.00"), ("o3", 1, "-3.00", "1.00")],
+        [("o1", 1, "10.00", "2.00"), ("o2", 1, "0.10", "0.20")],
+        [("o2", 1, "", "1.00"), ("o1", 2, "10.00", "2.00")],
+        [("o1", 2, "10.00", "2.00"), ("o7", 1, "1.00", "1.00")],
+        [("o1", 1, "9.00", "2.00")],
+    ]
+    results = []
+    for every in (None, 2):
+        root = f"{scratch_dir}/every-{every}"
+        run_turns(spark, f"{root}/src", turns, ITEM_SCHEMA, lambda s, root=root, every=every: start_fact_stream(
+            s, clean_order_headers(orders), clean_customers(customers), f"{root}/facts",
+            f"{root}/ck", revenue_root=f"{root}/rev", compact_every=every))
+        facts = sorted((tuple(r) for r in read_current_facts(spark, f"{root}/facts").collect()), key=repr)
+        revenue = sorted((tuple(r) for r in read_revenue_by_city(spark, f"{root}/rev").collect()), key=repr)
+        results.append((facts, revenue))
+    assert results[0] == results[1]
+    facts, revenue = results[1]
+    # By text, "10.00" < "9.00": the last copy of o1/1 does not replace the survivor.
+    assert sorted((f[0], f[6]) for f in facts) == [("o1", 10.0), ("o1", 10.0), ("o3", -3.0)]
+    assert revenue == sorted([("alpha", 2, 24.0), (None, 1, -2.0)], key=repr)
+    import os
+    assert any(n.startswith("through=") for n in os.listdir(f"{scratch_dir}/every-2/facts/_state"))
