@@ -31,11 +31,17 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def landed_files(spark: SparkSession, base: str, max_files: int = 10_000) -> DataFrame:
-    """Stream of the files landing under ``base`` (path only)."""
+def landed_files(spark: SparkSession, base: str, max_files: int = 10_000,
+                 max_file_age: str = "3650d") -> DataFrame:
+    """Stream of the files landing under ``base`` (path only).
+
+    ``max_file_age`` is long, so a snapshot copied in with old modification
+    times is still picked up.
+    """
     return (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", max_file_age)
         .load(f"{base.rstrip('/')}/*/*/*")
         .select("path")
     )
