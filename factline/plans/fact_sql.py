@@ -1,4 +1,4 @@
-"""Reference SQL for the fact build and the queries over it.
+"""The fact build and the queries over it, stated as plain SQL.
 
 Plain SQL over the raw tables ``customers``, ``order_headers`` and
 ``order_items`` (DuckDB dialect), stating the same results as the DataFrame

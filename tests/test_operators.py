@@ -1,4 +1,4 @@
-"""Operators on the small cases of the original job's unit tests, plus odd rows."""
+"""Operators on small hand-made tables, including odd rows."""
 
 from __future__ import annotations
 
