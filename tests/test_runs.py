@@ -190,3 +190,15 @@ def test_one_empty_table_passes_the_input_gate(spark, scratch_dir):
         run_fact_job(spark, snap, f"{scratch_dir}/runs", "r", f"{scratch_dir}/audit")
     audit = read_audit(spark, f"{scratch_dir}/audit").first()
     assert (audit.status, audit.input_row_count, audit.output_row_count) == ("failed", 23, 0)
+
+
+def test_run_differences_counts_copies(spark, scratch_dir):
+    from factline.contracts import FACT_SCHEMA
+    from factline.sinks.runs import run_differences
+    row = ("o1", "c1", None, "SP", "delivered", None, 1.0, 2.0, 3.0)
+    other = ("o2", "c2", "x", "", "delivered", None, float("nan"), 0.0, float("nan"))
+    spark.createDataFrame([row, other], FACT_SCHEMA).write.parquet(f"{scratch_dir}/runs/a")
+    spark.createDataFrame([row, row, row], FACT_SCHEMA).write.parquet(f"{scratch_dir}/runs/b")
+    got = sorted((r.order_id, r.change) for r in run_differences(spark, f"{scratch_dir}/runs", "a", "b").collect())
+    assert got == [("o1", "added"), ("o1", "added"), ("o2", "removed")]
+    assert run_differences(spark, f"{scratch_dir}/runs", "a", "a").count() == 0
