@@ -99,10 +99,17 @@ def run_latest_snapshot(
     """Find the latest snapshot under ``base`` (unless ``snapshot`` is given),
     check it holds every table, and run the fact job on it.
 
-    The run id defaults to the snapshot's folder name.
+    The run id defaults to the snapshot's folder name. A failed lookup is
+    audited too (with the given run id, or an empty one), then raised.
     """
-    chosen = snapshot or latest_snapshot(spark, base)
-    check_complete(spark, chosen, options.get("file_names", DEFAULT_FILE_NAMES))
+    try:
+        chosen = snapshot or latest_snapshot(spark, base)
+        check_complete(spark, chosen, options.get("file_names", DEFAULT_FILE_NAMES))
+    except SnapshotError as error:
+        metrics = RunMetrics(options.get("job_name", JOB_NAME), run_id or "")
+        metrics.mark_failure(f"{type(error).__name__}: {error}")
+        append_audit(spark, audit_root, metrics)
+        raise
     name = chosen.rstrip("/").rsplit("/", 1)[-1]
     return run_fact_job(spark, chosen, output_root, run_id or name, audit_root, **options)
 

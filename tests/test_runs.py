@@ -150,6 +150,11 @@ def test_run_latest_snapshot_reports_missing_tables(spark, scratch_dir):
     write_csv(tables(spark)["customers"], f"{scratch_dir}/in/20240201_000000/customers")
     with pytest.raises(SnapshotError, match=r"order_headers.*order_items"):
         run_latest_snapshot(spark, f"{scratch_dir}/in", f"{scratch_dir}/runs", f"{scratch_dir}/audit")
+    failed = read_audit(spark, f"{scratch_dir}/audit").collect()
+    assert len(failed) == 1 and failed[0].status == "failed" and "order_items" in failed[0].error
+    with pytest.raises(SnapshotError, match="No snapshot"):
+        run_latest_snapshot(spark, f"{scratch_dir}/empty", f"{scratch_dir}/runs", f"{scratch_dir}/audit", run_id="r9")
+    assert read_audit(spark, f"{scratch_dir}/audit").where("correlation_id = 'r9' AND status = 'failed'").count() == 1
 
 
 def test_csv_inferred_types(spark, scratch_dir):
