@@ -113,13 +113,15 @@ def refresh_table(spark: SparkSession, qualified_name: str) -> None:
 
 def run_differences(spark: SparkSession, root: str, before: str, after: str,
                     schema: T.StructType = FACT_SCHEMA) -> DataFrame:
-    """Fact rows that differ between two runs, with ``change`` 'added' or 'removed'.
-
-    Rows are compared as whole rows and as multisets: a row present twice in
-    ``after`` and once in ``before`` is reported once as added. Both runs are
-    read as one union with a signed count (+1 after, -1 before) and summed per
-    distinct row: one shuffle, aggregated partially on every partition, so a
-    row repeated many times costs one count, not one task holding its copies.
+    """Fact rows that differ between two runs: one row per distinct differing
+    row, with ``change`` ('added' or 'removed') and ``copies``.
+
+    Rows are compared as whole rows and as multisets: a row present three
+    times in ``after`` and once in ``before`` gives ``added`` with 2 copies.
+    Both runs are read as one union with a signed count (+1 after, -1
+    before) and summed per distinct row: one shuffle, aggregated partially
+    on every partition, so a row repeated many times costs one count, not
+    one task holding its copies.
     """
     cols = schema.fieldNames()
     signed = read_run(spark, root, before, schema).withColumn("__d", F.lit(-1)).unionByName(
@@ -129,5 +131,5 @@ def run_differences(spark: SparkSession, root: str, before: str, after: str,
     return delta.select(
         *cols,
         F.when(F.col("__delta") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
-        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("__delta")).cast("int"))).alias("__one"),
-    ).drop("__one")
+        F.abs(F.col("__delta")).cast("bigint").alias("copies"),
+    )

@@ -204,6 +204,6 @@ def test_run_differences_counts_copies(spark, scratch_dir):
     other = ("o2", "c2", "x", "", "delivered", None, float("nan"), 0.0, float("nan"))
     spark.createDataFrame([row, other], FACT_SCHEMA).write.parquet(f"{scratch_dir}/runs/a")
     spark.createDataFrame([row, row, row], FACT_SCHEMA).write.parquet(f"{scratch_dir}/runs/b")
-    got = sorted((r.order_id, r.change) for r in run_differences(spark, f"{scratch_dir}/runs", "a", "b").collect())
-    assert got == [("o1", "added"), ("o1", "added"), ("o2", "removed")]
+    got = sorted((r.order_id, r.change, r.copies) for r in run_differences(spark, f"{scratch_dir}/runs", "a", "b").collect())
+    assert got == [("o1", "added", 2), ("o2", "removed", 1)]
     assert run_differences(spark, f"{scratch_dir}/runs", "a", "a").count() == 0
