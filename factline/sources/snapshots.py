@@ -10,6 +10,7 @@ name compared as text.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -58,8 +59,14 @@ def land_snapshot(
         raise SnapshotError(f"Snapshot already exists: {target}")
     staging = f"{base}/_landing-{stamp}-{uuid.uuid4().hex}"
     try:
-        for c in contracts:
-            write_csv(tables[c.name], f"{staging}/{c.file_name}")
+        # The tables are independent jobs; submitting them together lets
+        # the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=len(contracts)) as pool:
+            writes = [pool.submit(write_csv, tables[c.name], f"{staging}/{c.file_name}") for c in contracts]
+            errors = [w.exception() for w in writes]
+        failed = [e for e in errors if e is not None]
+        if failed:
+            raise failed[0]
         if not fs.rename(staging, target):
             raise SnapshotError(f"Could not publish snapshot {target}")
     except BaseException:
