@@ -207,3 +207,11 @@ def test_run_differences_counts_copies(spark, scratch_dir):
     got = sorted((r.order_id, r.change, r.copies) for r in run_differences(spark, f"{scratch_dir}/runs", "a", "b").collect())
     assert got == [("o1", "added", 2), ("o2", "removed", 1)]
     assert run_differences(spark, f"{scratch_dir}/runs", "a", "a").count() == 0
+
+
+def test_snapshot_names_compare_as_text(spark, scratch_dir):
+    land_snapshot(spark, tables(spark), scratch_dir, "20240101_000000")
+    land_snapshot(spark, tables(spark), scratch_dir, "tmp")
+    assert latest_snapshot(spark, scratch_dir).endswith("/tmp")
+    listed = {(r.snapshot, r.present) for r in snapshot_completeness(spark, scratch_dir).collect()}
+    assert listed == {("20240101_000000", True), ("tmp", True)}
