@@ -43,6 +43,7 @@ from factline.sources.tables import read_order_tables, read_table
 
 
 def fact_build(spark: SparkSession, folder: str, carry=()) -> FactBuild:
+    """Every stage of the fact build over the folder's raw tables."""
     t = read_order_tables(spark, folder)
     return build_order_facts(t["customers"], t["order_headers"], t["order_items"], carry=carry)
 
@@ -110,22 +111,27 @@ def dedup_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items after the critical-NULL drop, dedup, numeric cast and check, with total_value."""
     return item_stages(read_table(spark, folder, ORDER_ITEMS.name)).valid
 
 
 def clean_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered order headers after the critical-NULL drop and dedup, purchase time parsed."""
     return order_stages(read_table(spark, folder, ORDER_HEADERS.name)).delivered
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer row per customer_id, state normalized."""
     return customer_stages(read_table(spark, folder, CUSTOMERS.name)).clean
 
 
 def join_items_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned items with their cleaned delivered order."""
     return fact_build(spark, folder).joined_orders
 
 
 def join_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Item-order rows with their cleaned customer (before the final projection)."""
     return fact_build(spark, folder).joined
 
 
@@ -142,10 +148,12 @@ def _required() -> dict[str, tuple[str, ...]]:
 
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and required column: whether the column is present."""
     return required_columns_report(spark, read_order_tables(spark, folder), _required())
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the critical columns of headers and items, before any drop."""
     t = read_order_tables(spark, folder)
     return null_profiles(
         {n: t[n] for n in (ORDER_HEADERS.name, ORDER_ITEMS.name)},
@@ -154,19 +162,23 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows before and after the critical-NULL drop (after the column check)."""
     _, report = validate_tables_op(read_order_tables(spark, folder), ORDER_CONTRACTS)
     return report
 
 
 def non_empty_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: raw row count and whether it is empty."""
     return non_empty_report(read_order_tables(spark, folder))
 
 
 def min_input_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Total raw rows over the three tables against the minimum of 1."""
     return min_input_report(read_order_tables(spark, folder))
 
 
 def empty_output_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and whether there is at least one."""
     return empty_output_report(order_facts(spark, folder))
 
 
@@ -180,69 +192,85 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table: keys seen more than once, and keys with conflicting values."""
     return conflict_report(read_order_tables(spark, folder), ORDER_CONTRACTS)
 
 
 def invalid_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and freight values that are NULL after the cast, on the deduplicated items."""
     return reports.invalid_numeric_profile(read_table(spark, folder, ORDER_ITEMS.name))
 
 
 def status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw header rows per status text, and whether the delivered filter keeps it."""
     return reports.status_profile(read_table(spark, folder, ORDER_HEADERS.name))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count after each stage of the fact build."""
     return reports.stage_counts(fact_build(spark, folder))
 
 
 def drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed at each step of the fact build, per table and reason."""
     return reports.drop_reasons(fact_build(spark, folder))
 
 
 def join_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Left, matched and unmatched rows at each of the two joins."""
     return reports.join_loss_report(fact_build(spark, folder))
 
 
 def fact_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows, and those with a NULL time, an empty state or a NULL city."""
     return reports.fact_quality_counts(order_facts(spark, folder))
 
 
 # -- analytics over the fact rows ------------------------------------------
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cities with the highest delivered revenue."""
     return analytics.top_cities(order_facts(spark, folder))
 
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered item rows and revenue per city as stored."""
     return analytics.revenue_by(order_facts(spark, folder), "customer_city")
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered item rows and revenue per normalized state."""
     return analytics.revenue_by(order_facts(spark, folder), "customer_state")
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered items, distinct orders and revenue per UTC purchase month."""
     return analytics.monthly_revenue(order_facts(spark, folder))
 
 
 def distinct_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct statuses among the fact rows."""
     return analytics.distinct_values(order_facts(spark, folder), "order_status")
 
 
 def facts_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten fact rows."""
     return analytics.preview(order_facts(spark, folder), 10)
 
 
 def approx_distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct shoppers (customer_unique_id)."""
     customers = read_table(spark, folder, CUSTOMERS.name)
     return analytics.approx_distinct(customers, "customer_unique_id", "approx_persons")
 
 
 def approx_orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct delivered orders per city."""
     return analytics.approx_distinct_by(order_facts(spark, folder), "customer_city", "order_id", "approx_orders")
 
 
 def approx_total_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of total_value."""
     return analytics.approx_quantiles(order_facts(spark, folder), "total_value", (0.5, 0.9, 0.99))
 
 
