@@ -157,3 +157,27 @@ def invalid_numeric_profile(items: DataFrame, columns=("price", "freight_value")
     return counts.unpivot([], list(columns), "column_name", "null_count")
 
 
+
+
+def late_items_report(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per snapshot: item rows whose order has no header in that snapshot
+    (``orphan_items``), split into those whose header appears in a later
+    snapshot (``late_items``) and those whose header never appears
+    (``never_items``).
+
+    ``items`` and ``headers`` carry a ``snapshot`` column (names compared as
+    text, later is greater). The orphans are found with an anti join on
+    (snapshot, order_id); the first snapshot holding each order's header is
+    one aggregation, joined back on ``order_id``. Item rows with no order id
+    are not counted.
+    """
+    keyed = items.where(F.col("order_id").isNotNull()).select("snapshot", "order_id")
+    present = headers.where(F.col("order_id").isNotNull()).select("snapshot", "order_id").distinct()
+    orphans = keyed.join(present, ["snapshot", "order_id"], "left_anti")
+    first = present.groupBy("order_id").agg(F.min("snapshot").alias("__first"))
+    tagged = orphans.join(first, "order_id", "left")
+    return tagged.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("orphan_items"),
+        F.count_if(F.col("__first") > F.col("snapshot")).alias("late_items"),
+        F.count_if(F.col("__first").isNull()).alias("never_items"),
+    )

@@ -139,3 +139,16 @@ def snapshot_report(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_all_snapshots(spark: SparkSession, base: str, table: str,
+                       file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> DataFrame:
+    """One table of every landed snapshot as one DataFrame, with ``snapshot``
+    (the folder name) on each row; one distributed read over all folders."""
+    from pyspark.sql import functions as F
+
+    from factline.sources.csv import read_csv_text
+
+    df = read_csv_text(spark, f"{base.rstrip('/')}/[!_.]*/{file_names[table]}")
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+/[^/]+$", 1)
+    return df.withColumn("snapshot", name)

@@ -215,3 +215,20 @@ def test_snapshot_names_compare_as_text(spark, scratch_dir):
     assert latest_snapshot(spark, scratch_dir).endswith("/tmp")
     listed = {(r.snapshot, r.present) for r in snapshot_completeness(spark, scratch_dir).collect()}
     assert listed == {("20240101_000000", True), ("tmp", True)}
+
+
+def test_late_items_report(spark, scratch_dir):
+    from factline.plans.reports import late_items_report
+    from factline.sources.snapshots import read_all_snapshots, write_csv
+    items = spark.createDataFrame([("o1", 1), ("o2", 1), ("o2", 2), ("o3", 1), (None, 1)],
+                                  "order_id string, order_item_id bigint")
+    early = spark.createDataFrame([("o1",)], "order_id string")
+    late = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
+    for snap, headers in (("20240101_000000", early), ("20240201_000000", late)):
+        write_csv(items, f"{scratch_dir}/{snap}/order_items")
+        write_csv(headers, f"{scratch_dir}/{snap}/order_headers")
+    write_csv(items, f"{scratch_dir}/_landing-partial/order_items")
+    report = late_items_report(read_all_snapshots(spark, scratch_dir, "order_items"),
+                               read_all_snapshots(spark, scratch_dir, "order_headers"))
+    got = {r.snapshot: (r.orphan_items, r.late_items, r.never_items) for r in report.collect()}
+    assert got == {"20240101_000000": (3, 2, 1), "20240201_000000": (1, 0, 1)}
