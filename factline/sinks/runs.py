@@ -17,6 +17,7 @@ when the job commits, and an aborted job leaves no data files behind.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,13 @@ def publish_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(root)}"
     )
+    details = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+    def bare(path: str) -> str:
+        return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/", path or "").replace("//", "/").rstrip("/")
+
+    if bare(details.get("Location", "")) != bare(root):
+        raise ValueError(f"Table {database}.{table} already exists over {details.get('Location')}, not {root}")
     return f"{database}.{table}"
 
 

@@ -232,3 +232,13 @@ def test_late_items_report(spark, scratch_dir):
                                read_all_snapshots(spark, scratch_dir, "order_headers"))
     got = {r.snapshot: (r.orphan_items, r.late_items, r.never_items) for r in report.collect()}
     assert got == {"20240101_000000": (3, 2, 1), "20240201_000000": (1, 0, 1)}
+
+
+def test_catalog_table_refuses_another_root(spark, scratch_dir):
+    snap = land_snapshot(spark, tables(spark), f"{scratch_dir}/in", "20240101_000000")
+    run_fact_job(spark, snap, f"{scratch_dir}/runs", "r1", f"{scratch_dir}/audit")
+    name = publish_table(spark, "facts_root_db", "facts", f"{scratch_dir}/runs", database_location=f"{scratch_dir}/db")
+    assert publish_table(spark, "facts_root_db", "facts", f"{scratch_dir}/runs/") == name
+    with pytest.raises(ValueError, match="already exists"):
+        publish_table(spark, "facts_root_db", "facts", f"{scratch_dir}/other")
+    spark.sql(f"DROP TABLE {name}")
