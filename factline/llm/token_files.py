@@ -2,11 +2,11 @@
 
 A frequent id gets a small rank and so few bytes. Two bits per value in separate
 control bytes say how many bytes it takes; a table from control byte to the four
-lengths lets numpy decode a block without a loop over values.
+lengths lets numpy decode a document without a loop over values.
 
-A token file is a Parquet file of blocks, so that any store Spark reaches can hold
-it. Files and the blocks in them follow the documents' ids in ascending order. Each
-block has its documents' ids and token counts, the control bytes and the data bytes.
+A token file is a Parquet file, so that any store Spark reaches can hold it. Files and
+the rows in them follow the documents' ids in ascending order. Each row has a document's
+id, its place in the file, its number of ids, the control bytes and the data bytes.
 """
 
 from __future__ import annotations
@@ -26,13 +26,10 @@ from factline.llm.token_ids import ids_crc32, token_ids
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-BLOCK_IDS = 1_000_000
-"""Ids in a block, but for longer single documents."""
-
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.int64)
 """Bytes of each of the four values that a control byte stands for."""
 
-BLOCK_SCHEMA = "shard long, start long, doc_ids array<long>, counts array<long>, controls binary, data binary"
+PACKED = "count long, controls binary, data binary"
 
 
 def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -77,41 +74,39 @@ def write_token_files(tokens: DataFrame, by_rank: np.ndarray, path: str) -> None
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
-    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(PACKED)
+    def packed(lists: pa.Array) -> pa.Array:
+        ranks, at = rank_of[lists.values.to_numpy(zero_copy_only=False)], lists.offsets.to_numpy()
+        controls, data = zip(*(pack_values(ranks[a:b]) for a, b in zip(at[:-1], at[1:]))) if len(lists) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(np.diff(at), pa.int64()), pa.array(controls, pa.binary()), pa.array(data, pa.binary())], ["count", "controls", "data"])
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds the file's number and the ids before each document in it."""
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            counts = np.diff(batch.column("ids").offsets.to_numpy()).astype(np.int64)
-            block = (np.cumsum(counts) - counts) // BLOCK_IDS
-            for first, last in zip(starts := np.flatnonzero(np.diff(block, prepend=-1)), [*starts[1:], len(counts)]):
-                part = batch.slice(first, last - first)
-                controls, data = pack_values(rank_of[part.column("ids").flatten().to_numpy(zero_copy_only=False)])
-                columns = [[shard], [start], [part.column("doc_id").to_pylist()], [counts[first:last]], [controls], [data]]
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "start", "doc_ids", "counts", "controls", "data"])
-                start += int(counts[first:last].sum())
+            ends = start + np.cumsum(batch.column("count").to_numpy())
+            starts = ends - batch.column("count").to_numpy()
+            start = int(ends[-1]) if len(ends) else start
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), shard)), pa.array(starts), *batch.columns], ["shard", "at", *batch.schema.names])
 
-    ordered = tokens.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    ids = tokens.schema["doc_id"].dataType.simpleString()
+    ordered = tokens.select("doc_id", packed("ids").alias("p")).select("doc_id", "p.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(placed, f"shard long, at long, doc_id {ids}, {PACKED}").write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, by_rank: np.ndarray, path: str) -> DataFrame:
     """(doc_id, start, ids) of every document in the files; start: the ids of all documents before it."""
 
-    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = {name: batch.column(name)[row] for name in batch.schema.names}
-                counts = block["counts"].values.to_numpy(zero_copy_only=False)
-                ends = np.cumsum(counts)
-                ids = by_rank[unpack_values(block["controls"].as_py(), block["data"].as_py(), int(counts.sum()))]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
-                starts = block["start"].as_py() + ends - counts
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), block["shard"].as_py())), block["doc_ids"].values, pa.array(starts, pa.int64()), lists], ["shard", "doc_id", "at", "ids"])
-
-    files = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = files.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    before = sizes.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))  # a row per file
-    return files.mapInArrow(documents, "shard long, doc_id long, at long, ids array<int>").join(before, "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")
+    @F.arrow_udf("array<int>")
+    def unpacked(counts: pa.Array, controls: pa.Array, data: pa.Array) -> pa.Array:
+        ids = [by_rank[unpack_values(c.as_py(), d.as_py(), n.as_py())].astype(np.int32) for n, c, d in zip(counts, controls, data)]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    files = spark.read.parquet(path)
+    sizes = files.groupBy("shard").agg(F.sum("count").alias("n"))
+    before = sizes.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
+    joined = files.join(F.broadcast(before), "shard")  # a row per file, so no more than shuffle partitions
+    return joined.select("doc_id", (F.col("before") + F.col("at")).alias("start"), unpacked("count", "controls", "data").alias("ids"))
 
 
 def token_round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ CHUNK_START = re.compile(r" (?=\S)")
 """A space before a word. Split patterns of byte-level vocabularies never match across it, and
 vocabularies that drop white space don't either, so the chunks between can be encoded apart."""
 
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 800_000
 """Distinct chunks remembered by a worker before it starts anew; bounds its memory."""
 
 SLICE_CHARS = 4_000_000
@@ -52,7 +53,7 @@ class ChunkIds(dict):
             found = self.encode(self.new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.ids = np.concatenate([self.ids, *(np.asarray(x, np.int32) for x in found)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.new = []
 
@@ -105,7 +106,8 @@ def _tokenizer_chunks(path: str) -> ChunkIds:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return ChunkIds(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    few = 8192  # an encoding takes far more memory than its ids
+    return ChunkIds(lambda chunks: [e.ids for i in range(0, len(chunks), few) for e in tokenizer.encode_batch_fast(chunks[i : i + few], add_special_tokens=False)])
 
 
 def token_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Column:
