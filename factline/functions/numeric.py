@@ -62,18 +62,20 @@ def total_value(price: Column | str, freight: Column | str, scale: int = 2) -> C
     )
 
 
+EXACT_MONEY_LIMIT = 1e20
+"""Money from this size on is summed as doubles: a decimal of 38 digits could overflow."""
+
+
 def money_sum(value: Column | str, scale: int = 2) -> Column:
     """Aggregate: exact sum of money values, rounded half away from zero.
 
-    Finite values are summed as decimals, so the result does not depend on
-    the order in which partitions are combined. When a group holds an
-    infinity or NaN the plain double sum is returned, which carries the
-    IEEE result (Infinity, -Infinity or NaN).
+    Values below 1e20 are summed as decimals, so the result does not depend
+    on the order in which partitions are combined. Larger ones, which have
+    no cents, infinities and NaN are summed as doubles and added, so every
+    valid price counts and the IEEE result (Infinity, -Infinity or NaN) shows.
     """
     value = F.col(value) if isinstance(value, str) else value
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    non_finite = F.count_if(value.isNotNull() & ~finite)
-    exact = F.sum(F.when(finite, value).cast(f"decimal(38,{scale})"))
-    return F.when(non_finite > 0, F.sum(value)).otherwise(
-        round_half_up(exact.cast("double"), scale)
-    )
+    small = F.abs(value) < EXACT_MONEY_LIMIT  # not so for NaN, which compares as largest
+    exact = round_half_up(F.sum(F.when(small, value).cast(f"decimal(38,{scale})")).cast("double"), scale)
+    large = F.sum(F.when(~small, value))
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))

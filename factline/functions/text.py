@@ -16,3 +16,8 @@ def empty_as_null(text: Column | str) -> Column:
     """Empty text becomes NULL, as a CSV reader reads an empty field."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
+
+
+def path_name(part: Column) -> Column:
+    """A folder or file name from a part of a file's URI, such as ``run 1`` from ``run%201``."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

@@ -33,11 +33,11 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     text = text.cast("string")
     s = F.btrim(text, F.lit(_WHITE_SPACE))
     date = F.substring(s, 1, 10)
-    rest = F.substring(s, 12, 1 << 20)  # after the 'T' or space
+    rest = F.substring(s, F.lit(12), F.length(s))  # after the 'T' or space
     has_seconds = F.substring(rest, 6, 1) == ":"
     time = F.when(F.length(s) == 10, F.lit("00:00:00")).when(
         has_seconds, rest
-    ).otherwise(F.concat(F.substring(rest, 1, 5), F.lit(":00"), F.substring(rest, 6, 1 << 20)))
+    ).otherwise(F.concat(F.substring(rest, 1, 5), F.lit(":00"), F.substring(rest, F.lit(6), F.length(rest))))
     zoned = (F.instr(rest, "Z") > 0) | (F.instr(rest, "+") > 0) | (F.instr(rest, "-") > 0)
     full = F.concat(date, F.lit("T"), time, F.when(zoned, F.lit("")).otherwise(F.lit("Z")))
     return F.when(text.rlike(ISO_TIMESTAMP), full.try_cast("timestamp"))

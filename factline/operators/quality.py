@@ -35,7 +35,7 @@ def check_required_columns(df: DataFrame, required: Sequence[str], table_name: s
     """
     missing = missing_columns(df, required)
     if missing:
-        raise ContractError(f"[{table_name}] Missing required columns: {missing}")
+        raise ContractError(f"Table {table_name} lacks the columns {', '.join(missing)}")
 
 
 def required_columns_report(

@@ -77,7 +77,7 @@ def run_fact_job(
         check_output_rows(fact_rows)
         sink(before_write(facts) if before_write else facts)
         metrics.mark_success(fact_rows)
-    except Exception as error:
+    except BaseException as error:  # an interrupted run has failed too
         metrics.mark_failure(f"{type(error).__name__}: {error}")
         raise
     finally:
@@ -136,10 +136,11 @@ def backfill(
 
     Snapshots with a success record are skipped, so a restarted backfill
     picks up where it stopped. Incomplete snapshots are skipped too (they
-    are run once complete). ``max_runs`` bounds the runs of one call.
+    are run once complete). ``max_runs`` bounds the runs of one call. A failed
+    run doesn't keep later snapshots waiting: all failures are raised at the end.
     """
     done = finished_runs(spark, audit_root)
-    results = []
+    results, failures = [], []
     for name in sorted(list_snapshots(spark, base)):
         if name in done:
             continue
@@ -148,7 +149,12 @@ def backfill(
             check_complete(spark, path, options.get("file_names", DEFAULT_FILE_NAMES))
         except SnapshotError:
             continue
-        if max_runs is not None and len(results) >= max_runs:
+        if max_runs is not None and len(results) + len(failures) >= max_runs:
             break
-        results.append(run_fact_job(spark, path, output_root, name, audit_root, **options))
+        try:
+            results.append(run_fact_job(spark, path, output_root, name, audit_root, **options))
+        except Exception as error:
+            failures.append(error)
+    if failures:
+        raise failures[0] if len(failures) == 1 else ExceptionGroup("Snapshots failed", failures)
     return results

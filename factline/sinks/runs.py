@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from factline.functions.text import path_name
 from factline.contracts import FACT_SCHEMA
 
 Sink = Callable[[DataFrame], None]
@@ -67,7 +68,7 @@ def read_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType =
 def read_all_runs(spark: SparkSession, root: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
     """Every run folder under ``root`` as one table, with ``run_id`` from the folder name."""
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-    run_id = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    run_id = path_name(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1))
     return df.select(*schema.fieldNames(), run_id.alias("run_id"))
 
 

@@ -28,6 +28,7 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "enforceSchema": "false",  # part files whose header has another order of columns are refused
     "encoding": "UTF-8",
 }
 

@@ -123,6 +123,7 @@ def snapshot_report(
     """Per table of a landed snapshot, read back: ``row_count`` and ``column_count``."""
     from pyspark.sql import functions as F
 
+    from factline.functions.text import path_name
     from factline.sources.csv import read_csv_text
 
     frames = []
@@ -147,8 +148,9 @@ def read_all_snapshots(spark: SparkSession, base: str, table: str,
     (the folder name) on each row; one distributed read over all folders."""
     from pyspark.sql import functions as F
 
+    from factline.functions.text import path_name
     from factline.sources.csv import read_csv_text
 
     df = read_csv_text(spark, f"{base.rstrip('/')}/[!_.]*/{file_names[table]}")
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+/[^/]+$", 1)
+    name = path_name(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+/[^/]+$", 1))
     return df.withColumn("snapshot", name)

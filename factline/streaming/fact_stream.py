@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from factline.functions.numeric import EXACT_MONEY_LIMIT
 from factline.contracts import FACT_COLUMNS, FACT_SCHEMA, ORDER_ITEMS
 from factline.functions import is_valid_number, parse_double, total_value
 from factline.operators.quality import drop_critical_nulls
@@ -50,6 +51,7 @@ REVENUE_LOG_SCHEMA = T.StructType(
         T.StructField("customer_city", T.StringType()),
         T.StructField("row_delta", T.LongType()),
         T.StructField("finite_delta", T.DecimalType(38, 2)),
+        T.StructField("large_delta", T.DoubleType()),
         T.StructField("pos_inf_delta", T.LongType()),
         T.StructField("neg_inf_delta", T.LongType()),
         T.StructField("nan_delta", T.LongType()),
@@ -103,14 +105,16 @@ def current_facts_log(log: DataFrame) -> DataFrame:
 
 def revenue_parts(df: DataFrame, sign: int) -> DataFrame:
     """Per fact row, its signed contribution: one row, and its money split into
-    a finite decimal part and counts of +Infinity, -Infinity and NaN."""
+    a decimal part, a part too large for decimals and counts of +Infinity, -Infinity and NaN."""
     v = F.col("total_value")
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    small = F.abs(v) < EXACT_MONEY_LIMIT
+    large = ~small & (F.abs(v) < F.lit(float("inf")))
     s = F.lit(sign)
     return df.select(
         "customer_city",
         s.cast("bigint").alias("row_delta"),
-        (F.when(finite, v).otherwise(F.lit(0.0)).cast("decimal(38,2)") * s).cast("decimal(38,2)").alias("finite_delta"),
+        (F.when(small, v).otherwise(F.lit(0.0)).cast("decimal(38,2)") * s).cast("decimal(38,2)").alias("finite_delta"),
+        (F.when(large, v).otherwise(F.lit(0.0)) * s).alias("large_delta"),
         (F.when(v == F.lit(float("inf")), s).otherwise(0)).cast("bigint").alias("pos_inf_delta"),
         (F.when(v == F.lit(float("-inf")), s).otherwise(0)).cast("bigint").alias("neg_inf_delta"),
         (F.when(F.isnan(v), s).otherwise(0)).cast("bigint").alias("nan_delta"),
@@ -244,6 +248,7 @@ def read_revenue_by_city(spark: SparkSession, revenue_root: str) -> DataFrame:
     s = log.groupBy("customer_city").agg(
         F.sum("row_delta").alias("order_count"),
         F.sum("finite_delta").alias("finite"),
+        F.sum("large_delta").alias("large"),
         F.sum("pos_inf_delta").alias("pos"),
         F.sum("neg_inf_delta").alias("neg"),
         F.sum("nan_delta").alias("nan"),
@@ -252,7 +257,7 @@ def read_revenue_by_city(spark: SparkSession, revenue_root: str) -> DataFrame:
         F.when((F.col("nan") > 0) | ((F.col("pos") > 0) & (F.col("neg") > 0)), F.lit(float("nan")))
         .when(F.col("pos") > 0, F.lit(float("inf")))
         .when(F.col("neg") > 0, F.lit(float("-inf")))
-        .otherwise(F.round(F.col("finite").cast("double"), 2))
+        .otherwise(F.round(F.col("finite").cast("double"), 2) + F.col("large"))
     )
     return s.where(F.col("order_count") > 0).select(
         "customer_city", F.col("order_count").cast("bigint").alias("order_count"),

@@ -6,6 +6,7 @@ import pytest
 
 from factline.contracts import ORDER_CONTRACTS
 from factline.errors import ContractError
+from factline.functions import money_sum
 from factline.operators.cleaning import (
     add_total_value,
     cast_numeric,
@@ -25,28 +26,29 @@ from factline.plans.audit import RunMetrics
 from factline.plans.order_facts import order_facts
 
 
-def test_status_filter_keeps_exactly_delivered(spark):
-    df = spark.createDataFrame([("delivered",), ("cancelled",), ("Delivered",), (" delivered",),
-                                ("délivered",), (None,), ("delivered",)], "order_status string")
-    assert status_filter(df).count() == 2
-    none = spark.createDataFrame([("cancelled",), ("shipped",)], "order_status string")
-    assert status_filter(none).count() == 0
-    assert status_filter(df, allowed=("delivered", "shipped")).count() == 2
+def test_status_filter_compares_the_whole_text_exactly(spark):
+    odd = ["delivered", "DELIVERED", "delivered ", "undelivered", "delivered\n", "", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(odd)], "n int, order_status string")
+    assert [r.n for r in status_filter(df).collect()] == [0]
+    assert sorted(r.n for r in status_filter(df, allowed=("undelivered", "")).collect()) == [3, 5]
 
 
-def test_total_value_and_state(spark):
-    df = spark.createDataFrame([(10.0, 5.0)], "price double, freight_value double")
-    assert add_total_value(df).first().total_value == 15.0
-    s = spark.createDataFrame([("sp",)], "customer_state string")
-    assert normalize_states(s).first().customer_state == "SP"
+def test_total_value_rounds_the_shortest_decimal_form_and_counts_null_as_zero(spark):
+    df = spark.createDataFrame([(1.005, 0.0), (None, 7.25), (0.1, 0.2), (None, None)], "price double, freight_value double")
+    assert [r.total_value for r in add_total_value(df).collect()] == [1.01, 7.25, 0.3, 0.0]
 
 
-def test_cast_numeric(spark):
-    df = spark.createDataFrame([("10.5", "2.0"), (None, "1.0"), ("N/A", "free")],
-                               "price string, freight_value string")
-    rows = cast_numeric(df).collect()
-    assert [(r.price, r.freight_value) for r in rows] == [(10.5, 2.0), (None, 1.0), (None, None)]
-    assert dict(cast_numeric(df).dtypes)["price"] == "double"
+def test_states_are_upper_case_and_never_null(spark):
+    df = spark.createDataFrame([("rJ",), (None,), ("é",)], "customer_state string")
+    assert [r.customer_state for r in normalize_states(df).collect()] == ["RJ", "", "É"]
+
+
+def test_cast_numeric_reads_exponents_and_refuses_other_notations(spark):
+    df = spark.createDataFrame([("1.5e2", "-0"), ("1,5", "0x10"), ("1.5d", "+3."), ("inf", "nan")], "price string, freight_value string")
+    first, comma, suffix, special = cast_numeric(df).collect()
+    assert (first.price, first.freight_value) == (150.0, 0.0)
+    assert (comma.price, comma.freight_value, suffix.price) == (None, None, None)
+    assert special.price == float("inf") and special.freight_value != special.freight_value
 
 
 def test_drop_invalid_numeric(spark):
@@ -56,22 +58,17 @@ def test_drop_invalid_numeric(spark):
     assert sorted(r.order_id for r in drop_invalid_numeric(df).collect()) == ["1", "4", "5"]
 
 
-def test_required_columns(spark):
-    check_required_columns(spark.createDataFrame([("1", "c1")], "order_id string, customer_id string"),
-                           ["order_id", "customer_id"], "orders")
-    with pytest.raises(ContractError, match=r"orders.*customer_id.*order_status"):
-        check_required_columns(spark.createDataFrame([("1",)], "order_id string"),
-                               ["order_id", "customer_id", "order_status"], "orders")
-    with pytest.raises(ContractError):
-        check_required_columns(spark.createDataFrame([("1",)], "Order_ID string"), ["order_id"], "orders")
+def test_required_columns_names_table_and_every_missing_column(spark):
+    df = spark.createDataFrame([(1, 2)], "Seller int, extra int")
+    check_required_columns(df, ["extra", "Seller"], "shops")
+    with pytest.raises(ContractError, match="shops.*seller.*city"):
+        check_required_columns(df, ["seller", "extra", "city"], "shops")
 
 
-def test_drop_critical_nulls(spark):
-    df = spark.createDataFrame([("1", "10.0"), (None, "20.0"), ("3", None), ("", "NaN")],
-                               "order_id string, price string")
-    assert drop_critical_nulls(df, ["order_id", "price"]).count() == 2
-    plain = spark.createDataFrame([(1, 2)], "a bigint, b bigint")
-    assert drop_critical_nulls(plain, []).count() == 1
+def test_drop_critical_nulls_looks_at_named_columns_only(spark):
+    df = spark.createDataFrame([(1, "", None), (2, None, "x"), (3, "NULL", "y")], "n int, a string, b string")
+    assert [r.n for r in drop_critical_nulls(df, ["a"]).collect()] == [1, 3]
+    assert drop_critical_nulls(df, []).count() == 3
 
 
 def test_null_profile_counts_each_column(spark):
@@ -115,25 +112,35 @@ def test_duplicate_profiles(spark):
     assert (r.duplicate_keys, r.conflicting_keys) == (2, 1)
 
 
-def test_order_facts_empty_when_order_not_delivered(spark):
-    customers = spark.createDataFrame([("c1", "city", "sp")], "customer_id string, customer_city string, customer_state string")
-    orders = spark.createDataFrame([("o1", "c1", "cancelled", "2020-01-01 00:00:00")],
-                                   "order_id string, customer_id string, order_status string, order_purchase_timestamp string")
-    items = spark.createDataFrame([("o1", 1, "10.0", "2.0")],
-                                  "order_id string, order_item_id bigint, price string, freight_value string")
+def test_order_facts_keeps_items_of_delivered_orders_with_a_customer(spark):
+    customers = spark.createDataFrame([("anna", "olinda", "pe")], "customer_id string, customer_city string, customer_state string")
+    orders = spark.createDataFrame(
+        [("a", "anna", "delivered", "2022-05-01"), ("b", "nobody", "delivered", "2022-05-01"), ("c", "anna", "invoiced", "2022-05-01")],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string")
+    items = spark.createDataFrame([(o, n, "3", "0.5") for o in "abcd" for n in (1, 2)], "order_id string, order_item_id bigint, price string, freight_value string")
     facts = order_facts(customers, orders, items)
-    assert facts.count() == 0
+    assert sorted((r.order_id, r.customer_state, r.total_value) for r in facts.collect()) == [("a", "PE", 3.5)] * 2
     assert facts.columns == list(final_projection(facts).columns)
 
 
-def test_run_metrics():
-    m = RunMetrics("job", "id-1")
-    assert m.status == "running" and m.drop_percentage == 0.0
-    m.input_row_count = 100
-    m.mark_success(80)
-    assert (m.dropped_rows, m.drop_percentage, m.status, m.error) == (20, 20.0, "success", None)
-    f = RunMetrics("job", "id-2")
-    f.input_row_count = 3
-    f.mark_failure("boom")
-    assert (f.status, f.error, f.output_row_count, f.dropped_rows, f.drop_percentage) == ("failed", "boom", 0, 3, 100.0)
-    assert f.duration_seconds >= 0
+def test_run_metrics_count_what_a_run_lost():
+    m = RunMetrics("nightly", "r7")
+    m.input_row_count = 8
+    m.mark_success(6)
+    assert (m.dropped_rows, m.drop_percentage, m.status, m.error) == (2, 25.0, "success", None)
+    f = RunMetrics("nightly", "r8")
+    f.input_row_count = 5
+    f.mark_failure("no space left")
+    assert (f.status, f.error, f.output_row_count, f.drop_percentage) == ("failed", "no space left", 0, 100.0)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_money_sum_counts_every_valid_price(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e40), ("b", 5.0), ("c", float("inf")), ("d", None)], "k string, v double")
+        got = {r.k: r.total for r in df.groupBy("k").agg(money_sum("v").alias("total")).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == {"a": 0.3, "b": 1e40, "c": float("inf"), "d": None}
