@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factline.llm.components import connected_groups
@@ -28,6 +28,9 @@ BANDS, ROWS = 20, 6
 
 BATCH_SHINGLES = 1_000_000
 
+MORE_HEADS = 16
+"""Each round compares so many times more members of a bucket with the others than the one before."""
+
 
 def shingles(text: str | None) -> np.ndarray:
     """A code per five-word window; texts of fewer words, empty ones too, have one for the whole."""
@@ -43,10 +46,10 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, cou
     """
     first = np.full(count * registers, np.inf)
     holder = np.zeros(count * registers, np.uint64)
-    time, turn = np.zeros(len(elements)), np.uint64(0)
+    time, turn = np.zeros(len(elements)), np.zeros(1, np.uint64)
     while len(elements):
-        turn += np.uint64(1)
-        draw = mixed(elements + turn * MIX)
+        turn += MIX
+        draw = mixed(elements + turn)
         time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) / 2**53) / weights
         hit = owner * registers + (mixed(draw) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, hit, time)
@@ -93,13 +96,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """(id, group_id, group_size) of the documents (doc_id, text) that have near-duplicates.
 
     Documents are linked at a Jaccard similarity of their shingle sets of 0.8 or
-    more. Candidates share a bucket, that is, all registers of a band. In each
-    round every bucket compares one member with all that aren't yet in its group,
-    and then lets go of it; a bucket is done when its members are all in one group.
-    The first to be compared is the one that shares most buckets with others, later
-    ones come from the smallest groups. A bucket of thousands of similar documents
-    thus costs about one comparison each. The search ends with a round that joins
-    no groups: what then still shares a bucket has differed from every member tried.
+    more. Candidates share a bucket, that is, all registers of a band. The first
+    round compares one member of each bucket, the one that shares most buckets with
+    others, with all the rest. That joins nearly all of a large group of copies.
+    Later rounds compare the members outside of the bucket's largest group with all
+    that aren't in their own group, ever more of them at a time. A bucket is done
+    when those left are in one group, so no two candidates are left unjudged, while
+    thousands of similar documents cost about one comparison each.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     keys = staged(docs.select("doc_id", "text").mapInArrow(_bands, f"doc_id {ids}, keys array<long>"), "band-keys")
@@ -111,24 +114,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     waiting = staged(entries.select("doc_id", "key").join(weight, "doc_id").withColumns({"group_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}), "buckets")
     links = entries.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
     groups = links.select(F.col("a").alias("id"), F.col("b").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
-    joined, before = 0, None
-    while joined != before and not waiting.isEmpty():
-        before = joined
-        first = F.max_by(F.struct("doc_id", "group_id"), F.struct(-F.col("group_size"), "weight", "doc_id"))
-        tried = waiting.join(waiting.groupBy("key").agg(first.alias("head")), "key")
-        pairs = tried.where("group_id != head.group_id").select("doc_id", F.col("head.doc_id").alias("head")).distinct()
-        common = F.size(F.array_intersect("set", "head_set"))
-        alike = common >= SIMILARITY * (F.size("set") + F.size("head_set") - common)
-        head_sets = sets.select(F.col("doc_id").alias("head"), F.col("set").alias("head_set"))
-        found = pairs.join(sets, "doc_id").join(head_sets, "head").where(alike).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    waiting, heads_at_once = waiting.withColumn("largest", F.lit(None).cast(ids)), 1
+    while not waiting.isEmpty():
+        order = Window.partitionBy("key").orderBy("group_size", F.desc("weight"), "doc_id")
+        outside = waiting.where("largest IS NULL OR group_id != largest")
+        heads = outside.withColumn("n", F.row_number().over(order)).where(F.col("n") <= heads_at_once)
+        heads = staged(heads.select("key", F.col("doc_id").alias("head"), F.col("group_id").alias("head_group")), "heads")
+        pairs = waiting.join(heads, "key").where("group_id != head_group")
+        pairs = pairs.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
+        common = F.size(F.array_intersect("set", "other"))
+        alike = common >= SIMILARITY * (F.size("set") + F.size("other") - common)
+        left, right = sets.select(F.col("doc_id").alias("a"), "set"), sets.select(F.col("doc_id").alias("b"), F.col("set").alias("other"))
+        found = pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
         links = staged(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")).union(found), "similar-pairs")
         groups = connected_groups(links)
         groups = staged(groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("id", "group_id", "group_size"), "near-groups")
-        joined = groups.where("id != group_id").count()
-        rest = tried.where("doc_id != head.doc_id").select("key", "doc_id", "weight").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        rest = waiting.join(heads.select("key", F.col("head").alias("doc_id")), ["key", "doc_id"], "left_anti").select("key", "doc_id", "weight")
+        rest = rest.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         rest = rest.withColumns({"group_id": F.coalesce("group_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1).cast("long"))})
-        several = rest.groupBy("key").agg(F.min("group_id").alias("a"), F.max("group_id").alias("b")).where("a != b").select("key")
-        waiting = staged(rest.join(several, "key"), "buckets")
+        largest = F.max_by("group_id", F.struct("group_size", "group_id")).alias("largest")
+        several = rest.groupBy("key").agg(F.min("group_id").alias("a"), F.max("group_id").alias("b"), largest).where("a != b").select("key", "largest")
+        waiting, heads_at_once = staged(rest.join(several, "key"), "buckets"), heads_at_once * MORE_HEADS
     return groups
 
 

@@ -45,6 +45,29 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert got == {1: f"{long}\nab\n", 2: f"ac\n{long}er", 3: "", 4: ""}
 
 
+def test_lines_that_share_most_of_their_text(spark):
+    start = "the same long start of many lines, number "
+    lines = [f"{start}{n * 37 % 1000:03d}{'x' * (n % 3)}" for n in range(400)]
+    near = lambda a, b: abs(len(a) - len(b)) <= 1 and (a == b or any(a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) or b[:i] + b[i + 1 :] == a for i in range(len(start), max(len(a), len(b)))))
+    left = [b for i, b in enumerate(lines) if not any(near(a, b) for a in lines[:i])]
+    out = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert sorted(r.text for r in out.where("text != ''").collect()) == sorted(left)
+
+
+def test_near_duplicates_lose_no_link_in_a_family(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:at] + [f"new{n}"] * (n % 4) + base[at:]) for n in range(120) for at in [n * 7 % 60]]
+    shingled = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(shingled[a] & shingled[b]) >= 0.8 * len(shingled[a] | shingled[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.keep_id for r in got.orderBy("doc_id").collect()] == group
+
+
 def test_repeated_passages(odd_documents):
     texts = {r.doc_id: (r.text or "").split() for r in odd_documents.collect()}
     seen = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))
