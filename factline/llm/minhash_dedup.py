@@ -26,6 +26,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 """At similarity 0.8, two documents share at least one of the bands with probability 0.998."""
 
+MARKS = 4
+"""64-bit words of marks per document: each shingle flips one bit, so sets that differ little have nearly equal marks."""
+
 BATCH_SHINGLES = 1_000_000
 
 MORE_HEADS = 16
@@ -38,6 +41,17 @@ def shingles(text: str | None) -> np.ndarray:
     return runs(words, min(SHINGLE, len(words))) if len(words) else np.zeros(1, np.uint64)
 
 
+def shingle_set(elements: np.ndarray) -> np.ndarray:
+    """The distinct shingles, in order, by 32 bits of their codes, as they are compared."""
+    return np.unique(elements.astype(np.uint32))
+
+
+def marks(shingle_set: np.ndarray) -> np.ndarray:
+    """``MARKS`` words; two sets differ in at least as many shingles as their marks in bits."""
+    flips = np.bincount((mixed(shingle_set.astype(np.uint64)) % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, count: int, registers: int) -> np.ndarray:
     """ProbMinHash registers of ``count`` weighted sets at once.
 
@@ -61,7 +75,11 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, cou
 
 
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, band keys) of documents."""
+    """(doc_id, band keys, marks, number of distinct shingles) of documents."""
+
+    def lists(values: np.ndarray) -> pa.ListArray:
+        rows, length = values.shape
+        return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * length, pa.int32()), pa.array(values.ravel().view(np.int64)))
 
     def keyed(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         unique = [np.unique(s, return_counts=True) for s in sets]
@@ -70,8 +88,9 @@ def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             keys = mixed(keys * MIX + found[:, row::ROWS])
-        offsets = pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32())
-        return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))], ["doc_id", "keys"])
+        compared = [shingle_set(u) for u, _ in unique]
+        columns = [ids, lists(keys), lists(np.stack([marks(c) for c in compared])), pa.array([len(c) for c in compared], pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "keys", "marks", "n_shingles"])
 
     for batch in batches:
         start, sets, size = 0, [], 0
@@ -86,12 +105,18 @@ def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _set_column() -> Callable[[str], Column]:
     @F.arrow_udf("array<int>")
     def as_set(texts: pa.Array) -> pa.Array:
-        sets = [np.unique(shingles(t.as_py()).astype(np.uint32)).view(np.int32) for t in texts]
+        sets = [shingle_set(shingles(t.as_py())).view(np.int32) for t in texts]
         return pa.array(sets, pa.list_(pa.int32()))
 
     return as_set
 
 
+def _may_be_similar() -> Column:
+    """False for pairs whose marks differ in more bits than similar sets of their sizes can differ in shingles."""
+    bits = sum((F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("head_marks")[i])) for i in range(MARKS)), F.lit(0))
+    return bits * (1 + SIMILARITY) <= (F.col("n_shingles") + F.col("head_shingles")) * (1 - SIMILARITY) + 1e-6
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(id, group_id, group_size) of the documents (doc_id, text) that have near-duplicates.
 
@@ -102,16 +127,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Later rounds compare the members outside of the bucket's largest group with all
     that aren't in their own group, ever more of them at a time. A bucket is done
     when those left are in one group, so no two candidates are left unjudged, while
-    thousands of similar documents cost about one comparison each.
+    thousands of similar documents cost about one comparison each. Inside the
+    bucket, marks rule out most pairs that are not similar, and never one that is;
+    only the rest are paired and compared by their shingles.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    keys = staged(docs.select("doc_id", "text").mapInArrow(_bands, f"doc_id {ids}, keys array<long>"), "band-keys")
+    keys = staged(docs.select("doc_id", "text").mapInArrow(_bands, f"doc_id {ids}, keys array<long>, marks array<long>, n_shingles int"), "band-keys")
     entries = keys.select("doc_id", F.explode("keys").alias("key")).distinct()
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = staged(entries.join(shared, "key"), "buckets")
     weight = entries.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     sets = staged(docs.select("doc_id", "text").join(weight.select("doc_id"), "doc_id").select("doc_id", _set_column()("text").alias("set")), "shingle-sets")
-    waiting = staged(entries.select("doc_id", "key").join(weight, "doc_id").withColumns({"group_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}), "buckets")
+    details = keys.select("doc_id", "marks", "n_shingles").distinct().join(weight, "doc_id")
+    waiting = staged(entries.select("doc_id", "key").join(details, "doc_id").withColumns({"group_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}), "buckets")
     links = entries.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
     groups = links.select(F.col("a").alias("id"), F.col("b").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
     waiting, heads_at_once = waiting.withColumn("largest", F.lit(None).cast(ids)), 1
@@ -119,8 +147,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         order = Window.partitionBy("key").orderBy("group_size", F.desc("weight"), "doc_id")
         outside = waiting.where("largest IS NULL OR group_id != largest")
         heads = outside.withColumn("n", F.row_number().over(order)).where(F.col("n") <= heads_at_once)
-        heads = staged(heads.select("key", F.col("doc_id").alias("head"), F.col("group_id").alias("head_group")), "heads")
-        pairs = waiting.join(heads, "key").where("group_id != head_group")
+        names = {"doc_id": "head", "group_id": "head_group", "marks": "head_marks", "n_shingles": "head_shingles"}
+        heads = staged(heads.select("key", *(F.col(c).alias(name) for c, name in names.items())), "heads")
+        pairs = waiting.join(heads, "key").where((F.col("group_id") != F.col("head_group")) & _may_be_similar())
         pairs = pairs.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
         common = F.size(F.array_intersect("set", "other"))
         alike = common >= SIMILARITY * (F.size("set") + F.size("other") - common)
@@ -129,7 +158,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         links = staged(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")).union(found), "similar-pairs")
         groups = connected_groups(links)
         groups = staged(groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("id", "group_id", "group_size"), "near-groups")
-        rest = waiting.join(heads.select("key", F.col("head").alias("doc_id")), ["key", "doc_id"], "left_anti").select("key", "doc_id", "weight")
+        rest = waiting.join(heads.select("key", F.col("head").alias("doc_id")), ["key", "doc_id"], "left_anti").select("key", "doc_id", "marks", "n_shingles", "weight")
         rest = rest.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         rest = rest.withColumns({"group_id": F.coalesce("group_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1).cast("long"))})
         largest = F.max_by("group_id", F.struct("group_size", "group_id")).alias("largest")

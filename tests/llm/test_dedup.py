@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from factline.llm.components import connected_groups
 from factline.llm.exact_dedup import exact_duplicates
 from factline.llm.line_dedup import within_edits, without_repeated_lines
-from factline.llm.minhash_dedup import near_duplicates
+from factline.llm.minhash_dedup import marks, near_duplicates, shingle_set, shingles
 from factline.llm.substring_dedup import without_repeated_passages
 
 
@@ -68,6 +69,14 @@ def test_near_duplicates_lose_no_link_in_a_family(spark):
     assert [r.keep_id for r in got.orderBy("doc_id").collect()] == group
 
 
+def test_marks_never_differ_more_than_the_shingles():
+    words = [f"w{i}" for i in range(300)]
+    sets = [shingle_set(shingles(" ".join(words[a:b]))) for a, b in [(0, 0), (0, 3), (0, 90), (1, 90), (10, 120), (0, 300), (200, 300)]]
+    for a in sets:
+        for b in sets:
+            assert np.unpackbits((marks(a) ^ marks(b)).view(np.uint8)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_repeated_passages(odd_documents):
     texts = {r.doc_id: (r.text or "").split() for r in odd_documents.collect()}
     seen = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))
