@@ -66,14 +66,17 @@ def conflicting_keys(
 ) -> DataFrame:
     """One row: keys seen more than once, and keys with more than one distinct
     combination of the compared columns (NULLs equal to each other).
+
+    A key has more than one combination if its least and greatest differ, so
+    one grouping by key, with one shuffle, answers both.
     """
-    combos = df.groupBy(*key, *compared).agg(F.count(F.lit(1)).alias("n"))
-    per_key = combos.groupBy(*key).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants")
+    values = F.struct(*compared)
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(values).alias("least"), F.max(values).alias("greatest")
     )
     return per_key.agg(
         F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+        F.count_if(~F.col("least").eqNullSafe(F.col("greatest"))).alias("conflicting_keys"),
     ).select(F.lit(table_name).alias("table_name"), "duplicate_keys", "conflicting_keys")
 
 

@@ -311,9 +311,10 @@ def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
 
     delivered, promised = _DELIVERY_DATES
     duration = F.unix_micros(delivered) - F.unix_micros("order_purchase_timestamp")
+    mean = F.sum(duration.cast("decimal(20,0)")) / F.nullif(F.count(duration), F.lit(0))
     return joined.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(day(delivered) > day(promised)).alias("late_orders"),
-        F.round(F.avg(duration) / F.lit(86_400_000_000), 2).alias("avg_delivery_days"),
+        F.round(mean.cast("double") / F.lit(86_400_000_000), 2).alias("avg_delivery_days"),
     )
 

@@ -2,9 +2,8 @@
 losses, quality counts and profiles of raw values.
 
 Each report is a union of small aggregates over the stages of one
-``FactBuild``. Identical sub-plans (the same dedup shuffle feeding several
-counts) are planned once and their exchanges reused, so a report does not
-repeat a shuffle for every stage it counts.
+``FactBuild``. Each aggregate scans and deduplicates the tables it needs by
+itself.
 """
 
 from __future__ import annotations
@@ -54,8 +53,7 @@ def stage_counts(build: FactBuild, allowed=DELIVERED_STATUSES) -> DataFrame:
     over the later stage's input: the dedup survivors give both the dedup
     count and the delivered (or valid-number) count, and one left join of the
     item-order rows with the customers gives both the first join's count and
-    the output count. Each table is therefore shuffled once, and the raw and
-    not-NULL counts are plain scans.
+    the output count. The raw and not-NULL counts are plain scans.
     """
     one = F.count(F.lit(1))
     matched = "__customer_found"

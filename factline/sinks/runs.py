@@ -18,6 +18,7 @@ when the job commits, and an aborted job leaves no data files behind.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from factline.functions.text import path_name
 from factline.contracts import FACT_SCHEMA
+from factline.sources.filesystem import FileSystem
 
 Sink = Callable[[DataFrame], None]
 
@@ -42,9 +44,21 @@ def run_folder_sink(root: str, run_id: str) -> Sink:
 
 
 def latest_only_sink(path: str) -> Sink:
-    """Replace one fixed folder with the facts of this run."""
+    """Replace one fixed folder with the facts of this run.
+
+    The facts are first written to a hidden folder beside it. Whatever can fail
+    in computing them fails there, while readers still see the last run; the
+    fixed folder is then replaced by a plain copy.
+    """
     def write(df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(path)
+        at = path.rstrip("/").rfind("/") + 1
+        staging = f"{path[:at]}_{path[at:].rstrip('/')}-{uuid.uuid4().hex}"
+        spark = df.sparkSession
+        try:
+            df.write.parquet(staging)
+            spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
+        finally:
+            FileSystem(spark).remove_staged(staging)
     return write
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from factline.contracts import ORDER_CONTRACTS
-from factline.errors import ContractError
+from factline.errors import ContractError, GateError
 from factline.functions import money_sum
 from factline.operators.cleaning import (
     add_total_value,
@@ -17,8 +17,10 @@ from factline.operators.cleaning import (
 )
 from factline.operators.dedup import conflicting_keys, dedup_by_key, duplicate_rows
 from factline.operators.quality import (
+    check_non_empty,
     check_required_columns,
     drop_critical_nulls,
+    non_empty_report,
     null_profile,
     validate_tables,
 )
@@ -110,6 +112,16 @@ def test_duplicate_profiles(spark):
     assert duplicate_rows(df, ["k"], "t").first().duplicate_rows == 3
     r = conflicting_keys(df, ["k"], ["v"], "t").first()
     assert (r.duplicate_keys, r.conflicting_keys) == (2, 1)
+    nulls = spark.createDataFrame([("a", None), ("a", None), ("b", None), ("b", "x")], "k string, v string")
+    r = conflicting_keys(nulls, ["k"], ["v"], "t").first()
+    assert (r.duplicate_keys, r.conflicting_keys) == (2, 1)  # NULL equals NULL and differs from a value
+
+
+def test_non_empty_gate_names_each_empty_table(spark):
+    tables = {"full": spark.range(2), "none": spark.range(0), "also none": spark.range(0)}
+    check_non_empty(non_empty_report({"full": tables["full"]}))
+    with pytest.raises(GateError, match="also none.*none"):
+        check_non_empty(non_empty_report(tables))
 
 
 def test_order_facts_keeps_items_of_delivered_orders_with_a_customer(spark):

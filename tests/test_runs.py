@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,11 @@ def test_latest_only_and_partitioned_sinks(spark, scratch_dir):
     for snap in (a, b):
         run_fact_job(spark, snap, "unused", "x", f"{scratch_dir}/audit", sink=latest_only_sink(latest))
     assert read_latest(spark, latest).count() == 4
+    broken = lambda facts: facts.withColumn("total_value", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up for the test"):
+        run_fact_job(spark, a, "unused", "x", f"{scratch_dir}/audit", sink=latest_only_sink(latest), before_write=broken)
+    assert read_latest(spark, latest).count() == 4  # readers keep the last good run
+    assert not [name for name in os.listdir(scratch_dir) if name.startswith("_latest")]
     table = f"{scratch_dir}/partitioned"
     for ts, snap in (("t1", a), ("t2", a), ("t1", b)):
         run_fact_job(spark, snap, "unused", ts, f"{scratch_dir}/audit", sink=run_partition_sink(table, ts))
