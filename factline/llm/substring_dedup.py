@@ -109,7 +109,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     anchor_lists = F.arrow_udf(_anchor_rows, "array<bigint>")
     listed = staged(docs.select("doc_id", anchor_lists("text").alias("hashes")), "anchors")
     each = listed.select("doc_id", F.explode("hashes").alias("hash"))
-    often = each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # staged, so that the join below deals out its rows anew and Spark can split a very frequent anchor
+    often = staged(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-anchors")
     wanted = each.join(often, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
     schema = f"doc_id {ids}, at int, hash long, left int, count int, around binary"
     near = staged(docs.join(wanted, "doc_id").select("doc_id", "text", "repeated").mapInArrow(_surroundings, schema), "surroundings")
