@@ -15,18 +15,20 @@ from factline.llm.line_dedup import without_repeated_lines
 from factline.llm.minhash_dedup import near_duplicates
 from factline.llm.packing import packed_pieces
 from factline.llm.quality_rules import quality_verdicts
-from factline.llm.shared import staged
+from factline.llm.shared import numbered, staged
 from factline.llm.substring_dedup import without_repeated_passages
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+def _only_kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of a ``numbered`` table that their own verdict keeps."""
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
+    return rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules. NULL and empty texts fail."""
-    return _only_kept(docs, quality_verdicts(docs))
+    kept = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +37,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one of smallest id; empty texts are copies of each other."""
-    return _only_kept(docs, near_duplicates(docs))
+    """One row of each group of near-duplicates, the one of smallest id, NULL first; empty texts are copies of each other."""
+    rows = numbered(docs)
+    return _only_kept(rows, near_duplicates(rows))
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

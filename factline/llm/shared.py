@@ -48,6 +48,17 @@ def packed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     return df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct("*").alias("row"))
 
 
+def numbered(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, text, row) as ``packed``, with a doc_id of each row's own: the given id and a number.
+
+    It sorts as the given ids do, NULL first, and tells rows apart that repeat an id or
+    have none. The rows are staged, so that they keep their numbers when read again.
+    """
+    own = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("n"))
+    rows = staged(df.select(own.alias("doc_id"), F.struct("*").alias("row")), "numbered-rows")
+    return rows.select("doc_id", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"), "row")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factline.llm.shared import packed, staged, with_text
+from factline.llm.shared import numbered, staged, with_text
 from factline.llm.words import codes, runs, words_of
 
 WINDOW = 35
@@ -142,7 +142,9 @@ def kept_words(texts: pa.Array, found: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_kept", pa.int64()), ("text", pa.string())]))
 
 
-def _cut(rows: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, text, row, kept): every row under a number of its own, with the words it keeps."""
+    rows = numbered(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id.n"))
     keep = F.arrow_udf(kept_words, "n_words long, n_kept long, text string")
     found = repeated_passages(rows.select("doc_id", "text")).withColumnRenamed("doc_id", "of_doc")
     return rows.join(found, F.col("doc_id") == F.col("of_doc"), "left").withColumn("kept", keep("text", "found"))
@@ -153,15 +155,15 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     All rows and columns stay. Texts that lose words keep the others joined by one
     space, and ``n_chars`` is counted anew; other texts stay as they are, NULL as
-    empty. Ids should be unique: rows that repeat one are taken as copies of each
-    other. An empty table stays empty.
+    empty. Every row is a document, also where ids repeat or are NULL. An empty
+    table stays empty.
     """
-    cut = _cut(packed(docs, id_col, text_col))
+    cut = _cut(docs, id_col, text_col)
     text: Column = F.when(F.col("kept.n_kept") < F.col("kept.n_words"), F.col("kept.text")).otherwise(F.col("text"))
     return cut.select(*with_text(F.col("row"), docs.columns, text, text_col))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, how many of them repeated passages cover, and the digest of the others."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _cut(docs).select("doc_id", "kept.n_words", (F.col("kept.n_words") - F.col("kept.n_kept")).alias("n_removed"), F.sha2("kept.text", 256).alias("kept_sha256"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return _cut(docs).select("row.doc_id", "kept.n_words", (F.col("kept.n_words") - F.col("kept.n_kept")).alias("n_removed"), F.sha2("kept.text", 256).alias("kept_sha256"))
