@@ -26,9 +26,9 @@ def _only_kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules. NULL and empty texts fail."""
-    kept = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """Documents that pass the quality rules, each row judged by itself, whatever its id. NULL and empty texts fail."""
+    rows = numbered(docs)
+    return _only_kept(rows, quality_verdicts(rows.select("doc_id", "text", "row.source")))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,3 +27,10 @@ def test_rows_of_one_id_lose_only_their_own_passages(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(1, "a few words"), (1, f"{text} end"), (2, text)], "doc_id long, text string")
     assert sorted(r.text for r in corpus_pipeline.repeated_text(spark, docs, str(tmp_path)).collect()) == ["", "a few words", "end"]
+
+
+def test_quality_judges_each_row_whatever_its_id(spark, tmp_path):
+    good = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(None, good, "a"), (1, good, "a"), (1, "too short", "a"), (None, "too short", "a")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.quality(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, good), (1, good)]
