@@ -24,6 +24,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style noscript template svg iframe object select".split())
 """What these hold isn't text on the page."""
+IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
+"""Tags that don't end a head whose end tag is left out."""
 
 TRAINING_PAGES = 250
 TRAINING_ROUNDS = 120
@@ -53,7 +55,16 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _leave_head(self) -> None:
+        """Close a head that has no end tag, where something comes right in it that can't stand there."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
@@ -82,6 +93,8 @@ class Blocks(HTMLParser):
             self._close(len(tags) - 1 - tags[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) if self.links else 0

@@ -44,3 +44,12 @@ def test_page_text_of_broken_markup():
     assert page_text(trained())(html) == "A & B\n\nOne two.\n\nThree is a longer sentence, with a comma."
     assert page_text(trained())("") == "" and labels([], *trained()) == []
     assert [b[0] for b in Blocks("<p>a<p>b<ul><li>c<li>d</ul>").found] == ["a", "b", "c", "d"]
+
+
+def test_pages_without_an_end_of_the_head():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>no</noscript><script>var a</script>\n"
+    for start in (f"{head}<body>", head, f"{head}<noscript>never closed<body>"):
+        assert [b[0] for b in Blocks(f"{start}<p>One.<p>Two.").found] == ["One.", "Two."]
+    assert [b[0] for b in Blocks(f"{head}Text at once.<p>Two.").found] == ["Text at once.", "Two."]
+    sentence = "This is a longer sentence, with a comma."
+    assert page_text(trained())(f"{head}<body><article><h1>A</h1><p>{sentence}</article>") == f"A\n\n{sentence}"
