@@ -1,7 +1,9 @@
 """Quality rules, licence notices and the text of web pages."""
 
+import textwrap
+
 from factline.llm.html_text import Blocks, labels, page_text, trained, training_pages
-from factline.llm.license_scan import license_notices, notice
+from factline.llm.license_scan import TEMPLATES, license_notices, notice, notices
 from factline.llm.quality_rules import host_rates, quality_verdicts
 
 
@@ -28,6 +30,24 @@ def test_notices_differ_by_wording(spark):
     assert got == {1: ["MIT", "proprietary"], 2: [], 3: []}
 
 
+def test_every_wording_is_found_in_wrapped_comments(spark):
+    rows, expected = [], []
+    for name, wording in TEMPLATES:
+        for width in (12, 30, 70, 500):
+            lines = textwrap.wrap(f"This program, v. 1, is here. It is {wording.replace('_', '3-Clause')} More text.", width, break_long_words=False)
+            for before, after in (("", ""), (" * ", ""), ("// ", ""), ("# ", " #"), ("REM ", "")):
+                rows.append((len(rows), "Title\n\n" + "\n".join(before + line + after for line in lines)))
+                expected.append([name])
+    got = license_notices(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == expected
+
+
+def test_sentence_of_a_wrapped_notice():
+    (found,) = notices("/* Title\n * Source code subject to the terms of the\n * Mozilla Public License, v. 2.0. See below.\n */")
+    assert found["sentence"] == "Source code subject to the terms of the Mozilla Public License, v. 2.0." and found["extra_words"] == 2
+    assert notices("Licensed under the BSD rules. Ask for a License.") == []
+
+
 def test_labels_of_pages_not_trained_on():
     model, right, total = trained(), 0, 0
     weights, moves = model
