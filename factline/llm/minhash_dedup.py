@@ -5,7 +5,9 @@ Every shingle sends out arrivals of a Poisson process whose rate is its weight;
 arrival hits a random register, and a register keeps the shingle that came first. Two
 documents agree in a register with the probability Jaccard similarity of their
 weighted shingles. A shingle stops as soon as its next arrival is later than all that
-the registers hold.
+the registers hold. Documents that repeat shingles get a second signature with all
+weights 1, because copies that repeat a passage a different number of times are alike
+only as plain sets.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from factline.llm.words import MIX, codes, mixed, runs, words_of
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
-"""At similarity 0.8, two documents share at least one of the bands with probability 0.998."""
+"""At similarity 0.8 of their plain sets, two documents share at least one of the bands with probability 0.998."""
 
 MARKS = 4
 """64-bit words of marks per document: each shingle flips one bit, so sets that differ little have nearly equal marks."""
@@ -77,19 +79,24 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, cou
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, band keys, marks, number of distinct shingles) of documents."""
 
-    def lists(values: np.ndarray) -> pa.ListArray:
-        rows, length = values.shape
-        return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * length, pa.int32()), pa.array(values.ravel().view(np.int64)))
+    def lists(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
+        """``count`` lists, each of the rows of ``values`` that it owns."""
+        ends = np.cumsum(np.bincount(owner, minlength=count)) * values.shape[1]
+        ordered = values[np.argsort(owner, kind="stable")]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ordered.ravel().view(np.int64)))
 
     def keyed(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         unique = [np.unique(s, return_counts=True) for s in sets]
-        owner = np.repeat(np.arange(len(sets)), [len(u) for u, _ in unique])
-        found = signatures(np.concatenate([u for u, _ in unique]), np.concatenate([c for _, c in unique]).astype(float), owner, len(sets), BANDS * ROWS)
-        keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        each = np.arange(len(sets))
+        repeating = np.array([i for i, (_, c) in enumerate(unique) if c.max() > 1], np.int64)
+        signed = unique + [(unique[i][0], np.ones(len(unique[i][0]))) for i in repeating]
+        owner = np.repeat(np.arange(len(signed)), [len(u) for u, _ in signed])
+        found = signatures(np.concatenate([u for u, _ in signed]), np.concatenate([c for _, c in signed]).astype(float), owner, len(signed), BANDS * ROWS)
+        keys = np.zeros((len(signed), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             keys = mixed(keys * MIX + found[:, row::ROWS])
         compared = [shingle_set(u) for u, _ in unique]
-        columns = [ids, lists(keys), lists(np.stack([marks(c) for c in compared])), pa.array([len(c) for c in compared], pa.int32())]
+        columns = [ids, lists(keys, np.append(each, repeating), len(sets)), lists(np.stack([marks(c) for c in compared]), each, len(sets)), pa.array([len(c) for c in compared], pa.int32())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "keys", "marks", "n_shingles"])
 
     for batch in batches:

@@ -69,6 +69,15 @@ def test_near_duplicates_lose_no_link_in_a_family(spark):
     assert [r.keep_id for r in got.orderBy("doc_id").collect()] == group
 
 
+def test_near_duplicates_that_repeat_a_passage_unequally(spark):
+    rows = []
+    for n in range(8):
+        words = [f"w{n}_{i}" for i in range(500)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words + words[100:154] * 30))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.keep_id for r in got.orderBy("doc_id").collect()] == [i // 2 * 2 for i in range(16)]
+
+
 def test_marks_never_differ_more_than_the_shingles():
     words = [f"w{i}" for i in range(300)]
     sets = [shingle_set(shingles(" ".join(words[a:b]))) for a, b in [(0, 0), (0, 3), (0, 90), (1, 90), (10, 120), (0, 300), (200, 300)]]
