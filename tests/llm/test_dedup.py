@@ -1,5 +1,6 @@
 """Duplicate search on whole texts, lines, shingles and passages, against plain Python."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -46,10 +47,37 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert got == {1: f"{long}\nab\n", 2: f"ac\n{long}er", 3: "", 4: ""}
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng, lines = random.Random(5), []
+    for size in [20, 39, 40, 41, 59, 60, 62, 79, 80, 83, 100, 159, 160, 161, 322, 640] * 3:
+        line = "".join(rng.choice("abcdefgh ") for _ in range(size))
+        lines.append(line)
+        for edits in range(1, 6):
+            other = line
+            for _ in range(edits):
+                at = rng.randrange(len(other))
+                other = other[:at] + rng.choice(["", "X", "Y" + other[at]]) + other[at + 1 :]
+            lines.append(other)
+    near = lambda a, b: abs(len(a) - len(b)) < 5 and edit_distance(a, b) <= min(len(a) // 20, len(b) // 20, 4) and min(len(a), len(b)) >= 20
+    family = lambda i: range(i // 6 * 6, i)
+    left = [b for i, b in enumerate(lines) if not any(a == b or near(a, b) for a in (lines[j] for j in family(i)))]
+    out = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert [r.text for r in out.where("text != ''").orderBy("doc_id").collect()] == left
+
+
 def test_lines_that_share_most_of_their_text(spark):
     start = "the same long start of many lines, number "
     lines = [f"{start}{n * 37 % 1000:03d}{'x' * (n % 3)}" for n in range(400)]
-    near = lambda a, b: abs(len(a) - len(b)) <= 1 and (a == b or any(a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) or b[:i] + b[i + 1 :] == a for i in range(len(start), max(len(a), len(b)))))
+    near = lambda a, b: edit_distance(a, b) <= min(len(a), len(b)) // 20
     left = [b for i, b in enumerate(lines) if not any(near(a, b) for a in lines[:i])]
     out = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
     assert sorted(r.text for r in out.where("text != ''").collect()) == sorted(left)
