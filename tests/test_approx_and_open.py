@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factline.plans import fact_queries as fq
 from factline.plans import fact_sql as sql
 
-from conftest import assert_same_rows, data_root
+from comparing import assert_same_rows, data_root
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from factline.contracts import ORDER_CONTRACTS
@@ -54,10 +56,12 @@ def test_cast_numeric_reads_exponents_and_refuses_other_notations(spark):
 
 
 def test_drop_invalid_numeric(spark):
-    df = spark.createDataFrame([("1", 10.0, 2.0), ("2", None, 1.0), ("3", float("nan"), 1.0),
-                                ("4", float("inf"), 1.0), ("5", -3.0, 0.0)],
-                               "order_id string, price double, freight_value double")
-    assert sorted(r.order_id for r in drop_invalid_numeric(df).collect()) == ["1", "4", "5"]
+    values = {"free": 0.0, "refund": -7.25, "endless": math.inf, "missing": None, "not a number": math.nan}
+    pairs = [(p, f, values[p], values[f]) for p in values for f in values]
+    df = spark.createDataFrame(pairs, "price_kind string, freight_kind string, price double, freight_value double")
+    kept = {(r.price_kind, r.freight_kind) for r in drop_invalid_numeric(df).collect()}
+    valid = ("free", "refund", "endless")
+    assert kept == {(p, f) for p in valid for f in valid}
 
 
 def test_required_columns_names_table_and_every_missing_column(spark):

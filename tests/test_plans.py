@@ -6,7 +6,7 @@ import re
 
 from factline.plans import fact_queries as fq
 
-from conftest import data_root
+from comparing import data_root
 
 
 def plan_of(df) -> str:

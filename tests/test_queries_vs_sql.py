@@ -7,7 +7,7 @@ import pytest
 from factline.plans import fact_queries as fq
 from factline.plans import fact_sql as sql
 
-from conftest import assert_same_rows, data_root
+from comparing import assert_same_rows, data_root
 
 CASES = {
     "order_facts": (fq.order_facts, sql.ORDER_FACTS_SQL),
