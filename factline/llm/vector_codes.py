@@ -67,7 +67,7 @@ def reassigned(vectors: np.ndarray, entries: np.ndarray, moved: np.ndarray, code
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -145,7 +145,7 @@ def vector_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         raise ValueError(f"Vectors of {length} components can't be cut into {PARTS} equal parts")
     rows = rows.where(F.size("vector") == length)
     first = rows.orderBy(F.col("row")[id_col].asc_nulls_last(), "vector").select("vector").limit(ENTRIES).collect()
-    books = np.array([r.vector for r in first], np.int64).reshape(-1, PARTS, length // PARTS).transpose(1, 0, 2)
+    books = np.array([r.vector for r in first], np.int64).reshape(len(first), PARTS, length // PARTS).transpose(1, 0, 2)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, vector array<long>, codes array<long>, distances array<long>"
     before = None
     for _ in range(ROUNDS):
