@@ -41,3 +41,15 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     zoned = (F.instr(rest, "Z") > 0) | (F.instr(rest, "+") > 0) | (F.instr(rest, "-") > 0)
     full = F.concat(date, F.lit("T"), time, F.when(zoned, F.lit("")).otherwise(F.lit("Z")))
     return F.when(text.rlike(ISO_TIMESTAMP), full.try_cast("timestamp"))
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(time)
+    day = F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
+def utc_month(time: Column | str) -> Column:
+    """The first day of a timestamp's UTC month."""
+    return F.trunc(utc_date(time), "month")

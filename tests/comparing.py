@@ -39,7 +39,7 @@ def rows_of_spark(df) -> Counter:
 
 def rows_of_sql(folder: str, sql: str) -> Counter:
     con = duckdb.connect()
-    for name in ("customers", "order_headers", "order_items"):
+    for name in ("customers", "order_headers", "order_items", "run_events"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return Counter(tuple(_norm(v) for v in row) for row in con.sql(sql).fetchall())
 
