@@ -27,9 +27,9 @@ from factline.errors import SnapshotError
 from factline.operators.quality import check_min_input, check_output_rows, check_required_columns, min_input_report
 from factline.plans.audit import RunMetrics, append_audit, read_audit
 from factline.plans.order_facts import build_order_facts
-from factline.sinks.runs import Sink, run_folder_sink
+from factline.sinks.runs import Sink, clear_run, run_folder_sink
 from factline.sources.csv import DEFAULT_FILE_NAMES, load_dataset
-from factline.sources.snapshots import check_complete, latest_snapshot, list_snapshots
+from factline.sources.snapshots import check_tables, is_complete, latest_snapshot, list_snapshots
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,16 @@ def run_fact_job(
     """Run the fact job on one snapshot folder; raises after auditing a failure.
 
     ``sink`` defaults to ``<output_root>/<run_id>``; a rerun with the same
-    id replaces only that folder. ``before_write`` may add a last step to
+    id replaces only that folder, and empties it first: whatever ends the rerun,
+    no rows of the earlier one pass for its own. ``before_write`` may add a last step to
     the facts (it must keep their columns).
     """
-    sink = sink or run_folder_sink(output_root, run_id)
     metrics = RunMetrics(job_name, run_id)
     facts = None
     try:
+        if sink is None:
+            clear_run(spark, output_root, run_id)
+            sink = run_folder_sink(output_root, run_id)
         tables = load_dataset(spark, snapshot, file_names)
         gate = min_input_report(tables, min_rows).first()
         metrics.input_row_count = int(gate["total_rows"])
@@ -96,15 +99,16 @@ def run_latest_snapshot(
     snapshot: str | None = None,
     **options,
 ) -> RunResult:
-    """Find the latest snapshot under ``base`` (unless ``snapshot`` is given),
-    check it holds every table, and run the fact job on it.
+    """Find the latest complete snapshot under ``base``, or take the given
+    ``snapshot`` if it holds every table, and run the fact job on it.
 
     The run id defaults to the snapshot's folder name. A failed lookup is
     audited too (with the given run id, or an empty one), then raised.
     """
     try:
-        chosen = snapshot or latest_snapshot(spark, base)
-        check_complete(spark, chosen, options.get("file_names", DEFAULT_FILE_NAMES))
+        file_names = options.get("file_names", DEFAULT_FILE_NAMES)
+        chosen = snapshot or latest_snapshot(spark, base, file_names)
+        check_tables(spark, chosen, file_names)
     except SnapshotError as error:
         metrics = RunMetrics(options.get("job_name", JOB_NAME), run_id or "")
         metrics.mark_failure(f"{type(error).__name__}: {error}")
@@ -145,9 +149,7 @@ def backfill(
         if name in done:
             continue
         path = f"{base.rstrip('/')}/{name}"
-        try:
-            check_complete(spark, path, options.get("file_names", DEFAULT_FILE_NAMES))
-        except SnapshotError:
+        if not is_complete(spark, path, options.get("file_names", DEFAULT_FILE_NAMES)):
             continue
         if max_runs is not None and len(results) + len(failures) >= max_runs:
             break

@@ -6,7 +6,7 @@ another's files:
 * run folders: ``<root>/<run_id>/`` per run; a rerun with the same id
   replaces only that folder. Reading the root gives every run, so reruns
   under new ids add copies, on purpose.
-* latest only: one fixed folder replaced by every run.
+* latest only: one fixed folder that shows the last run only.
 * run partitions: ``<root>/run_timestamp=<t>/``; a rerun overwrites only its
   own partition (dynamic partition overwrite), and a filter on
   ``run_timestamp`` reads only that partition.
@@ -18,7 +18,6 @@ when the job commits, and an aborted job leaves no data files behind.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,9 @@ from factline.sources.filesystem import FileSystem
 
 Sink = Callable[[DataFrame], None]
 
+VERSIONS, PUBLISHED = "_versions", "_published"
+"""Folders of the latest-only layout: the two versions, and one entry per publication."""
+
 
 def run_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{run_id}"
@@ -43,22 +45,33 @@ def run_folder_sink(root: str, run_id: str) -> Sink:
     return write
 
 
+def clear_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType = FACT_SCHEMA) -> None:
+    """Leave an earlier run of this id with no rows; nothing happens if there was none."""
+    if FileSystem(spark).has_data(run_path(root, run_id)):
+        run_folder_sink(root, run_id)(spark.createDataFrame([], schema))
+
+
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number of the last publication under ``path`` and the name of its folder."""
+    published = FileSystem(spark).list_folders(f"{path.rstrip('/')}/{PUBLISHED}")
+    number, _, name = max(published, default="0-").partition("-")
+    return int(number), name
+
+
 def latest_only_sink(path: str) -> Sink:
-    """Replace one fixed folder with the facts of this run.
+    """Replace the facts that ``read_latest`` returns with those of this run.
 
-    The facts are first written to a hidden folder beside it. Whatever can fail
-    in computing them fails there, while readers still see the last run; the
-    fixed folder is then replaced by a plain copy.
+    Two folders take turns. A run is written to the one that is not being read; then a
+    new entry, whose name says which folder is valid, publishes it in one step. Readers
+    see the last run until then, also if this one fails or is stopped, and never an
+    empty or mixed folder. Only a reader that is still at work when a second run after
+    its own begins can lose files.
     """
     def write(df: DataFrame) -> None:
-        at = path.rstrip("/").rfind("/") + 1
-        staging = f"{path[:at]}_{path[at:].rstrip('/')}-{uuid.uuid4().hex}"
-        spark = df.sparkSession
-        try:
-            df.write.parquet(staging)
-            spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
-        finally:
-            FileSystem(spark).remove_staged(staging)
+        number, current = _latest_version(df.sparkSession, path)
+        name = "a" if current != "a" else "b"
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSIONS}/{name}")
+        FileSystem(df.sparkSession).mkdirs(f"{path.rstrip('/')}/{PUBLISHED}/{number + 1:012d}-{name}")
     return write
 
 
@@ -93,7 +106,9 @@ def read_run_partitions(spark: SparkSession, root: str, schema: T.StructType = F
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """The facts of the last run that ``latest_only_sink`` published under ``path``; empty before the first."""
+    _, name = _latest_version(spark, path)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{VERSIONS}/{name}") if name else spark.createDataFrame([], schema)
 
 
 def publish_table(

@@ -43,17 +43,36 @@ class FileSystem:
 
     def has_data(self, path: str) -> bool:
         """True for a file, or a folder holding at least one visible file."""
+        return bool(self.file_sizes(path))
+
+    def file_sizes(self, path: str) -> dict[str, int]:
+        """Name and length of a file, or of each visible file in a folder; none if there is no such path."""
         if not self.exists(path):
-            return False
-        fs, p = self._fs(path), self._path(path)
-        status = fs.getFileStatus(p)
-        if status.isFile():
-            return True
-        return any(s.isFile() and not _is_hidden(s.getPath().getName()) for s in fs.listStatus(p))
+            return {}
+        found = self._fs(path).listStatus(self._path(path))
+        return {s.getPath().getName(): s.getLen() for s in found if s.isFile() and not _is_hidden(s.getPath().getName())}
 
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def read_text(self, path: str) -> str | None:
+        """The text of a small file; None if there is none."""
+        if not self.exists(path):
+            return None
+        source = self._fs(path).open(self._path(path))
+        try:
+            return bytes(source.readAllBytes()).decode("utf-8", "replace")
+        finally:
+            source.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file, replacing one of the same name."""
+        target = self._fs(path).create(self._path(path), True)
+        try:
+            target.write(bytearray(text.encode("utf-8")))
+        finally:
+            target.close()
+
     def rename(self, source: str, target: str) -> bool:
         """Move ``source`` to ``target``; atomic on HDFS and local file systems."""
         return bool(self._fs(source).rename(self._path(source), self._path(target)))

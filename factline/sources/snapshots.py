@@ -1,14 +1,17 @@
 """Landed snapshots: one folder per landing, named by a UTC stamp.
 
 ``<base>/<yyyyMMdd_HHmmss>/<table>/`` holds the CSV part files of each
-table. Landing is all or nothing: tables are written to a hidden staging
-folder and renamed into place only when every table is written, so a reader
-never sees a partial snapshot. The latest snapshot is the greatest folder
-name compared as text.
+table, and ``COMPLETE.json`` beside them lists every file with its length. That
+marker is written last, and a snapshot counts only while all files it lists are
+there: also on a store where a folder appears file by file, a reader never takes
+part of a snapshot for the whole. Snapshots that other tools copy in are ignored
+until ``mark_complete`` is called for them. The latest snapshot is the greatest
+complete folder name compared as text.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
@@ -22,6 +25,7 @@ from factline.sources.csv import CSV_OPTIONS, DEFAULT_FILE_NAMES
 from factline.sources.filesystem import FileSystem
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
+MARKER = "COMPLETE.json"
 
 
 def utc_stamp(now: datetime | None = None) -> str:
@@ -46,7 +50,7 @@ def land_snapshot(
 
     Refuses, writing nothing, if a table is missing or the folder exists.
     Each table is written by the executors to a staging folder, which is
-    renamed into place once all writes succeeded.
+    renamed into place once all writes succeeded; the marker comes last.
     """
     missing = [c.name for c in contracts if tables.get(c.name) is None]
     if missing:
@@ -69,6 +73,7 @@ def land_snapshot(
             raise failed[0]
         if not fs.rename(staging, target):
             raise SnapshotError(f"Could not publish snapshot {target}")
+        mark_complete(spark, target, {c.name: c.file_name for c in contracts})
     except BaseException:
         if fs.exists(staging):
             fs.remove_staged(staging)
@@ -81,12 +86,30 @@ def list_snapshots(spark: SparkSession, base: str) -> list[str]:
     return FileSystem(spark).list_folders(base)
 
 
-def latest_snapshot(spark: SparkSession, base: str) -> str:
-    """Path of the snapshot with the greatest name; fails naming ``base`` if none."""
-    names = list_snapshots(spark, base)
-    if not names:
-        raise SnapshotError(f"No snapshot found under {base}")
-    return f"{base.rstrip('/')}/{max(names)}"
+def mark_complete(spark: SparkSession, snapshot: str, file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> None:
+    """Declare that all files of a snapshot's tables are there; refuses if a table has none."""
+    fs, snapshot = FileSystem(spark), snapshot.rstrip("/")
+    check_tables(spark, snapshot, file_names)
+    files = {name: fs.file_sizes(f"{snapshot}/{f}") for name, f in file_names.items()}
+    fs.write_text(f"{snapshot}/{MARKER}", json.dumps(files))
+
+
+def is_complete(spark: SparkSession, snapshot: str, file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> bool:
+    """True if the snapshot's marker names every table and all files that it lists are there in full."""
+    fs, snapshot = FileSystem(spark), snapshot.rstrip("/")
+    try:
+        files = json.loads(fs.read_text(f"{snapshot}/{MARKER}") or "{}")
+    except ValueError:  # still being written
+        return False
+    return all(name in files and files[name].items() <= fs.file_sizes(f"{snapshot}/{f}").items() for name, f in file_names.items())
+
+
+def latest_snapshot(spark: SparkSession, base: str, file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> str:
+    """Path of the complete snapshot with the greatest name; fails naming ``base`` if none."""
+    for name in sorted(list_snapshots(spark, base), reverse=True):
+        if is_complete(spark, path := f"{base.rstrip('/')}/{name}", file_names):
+            return path
+    raise SnapshotError(f"No snapshot found under {base} that is complete")
 
 
 def missing_tables(
@@ -97,8 +120,9 @@ def missing_tables(
     return [n for n, f in file_names.items() if not fs.has_data(f"{snapshot.rstrip('/')}/{f}")]
 
 
-def check_complete(spark: SparkSession, snapshot: str,
-                   file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> None:
+def check_tables(spark: SparkSession, snapshot: str,
+                 file_names: Mapping[str, str] = DEFAULT_FILE_NAMES) -> None:
+    """Fail naming every table that has no file in the snapshot folder."""
     missing = missing_tables(spark, snapshot, file_names)
     if missing:
         raise SnapshotError(f"Snapshot {snapshot} is missing tables: {missing}")

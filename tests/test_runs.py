@@ -23,7 +23,7 @@ from factline.sinks.runs import (
 )
 from factline.sources.csv import load_dataset, read_csv_text
 from factline.sources.filesystem import FileSystem
-from factline.sources.snapshots import land_snapshot, latest_snapshot, list_snapshots, snapshot_completeness
+from factline.sources.snapshots import is_complete, land_snapshot, latest_snapshot, list_snapshots, mark_complete, snapshot_completeness, write_csv
 
 from test_edge_fixture import edge_tables
 
@@ -117,7 +117,7 @@ def test_latest_only_and_partitioned_sinks(spark, scratch_dir):
     with pytest.raises(Exception, match="made up for the test"):
         run_fact_job(spark, a, "unused", "x", f"{scratch_dir}/audit", sink=latest_only_sink(latest), before_write=broken)
     assert read_latest(spark, latest).count() == 4  # readers keep the last good run
-    assert not [name for name in os.listdir(scratch_dir) if name.startswith("_latest")]
+    assert read_latest(spark, f"{scratch_dir}/never written").count() == 0
     table = f"{scratch_dir}/partitioned"
     for ts, snap in (("t1", a), ("t2", a), ("t1", b)):
         run_fact_job(spark, snap, "unused", ts, f"{scratch_dir}/audit", sink=run_partition_sink(table, ts))
@@ -153,10 +153,9 @@ def test_backfill_restarts_where_it_stopped(spark, scratch_dir):
 
 def test_run_latest_snapshot_reports_missing_tables(spark, scratch_dir):
     land_snapshot(spark, tables(spark), f"{scratch_dir}/in", "20240101_000000")
-    from factline.sources.snapshots import write_csv
     write_csv(tables(spark)["customers"], f"{scratch_dir}/in/20240201_000000/customers")
     with pytest.raises(SnapshotError, match=r"order_headers.*order_items"):
-        run_latest_snapshot(spark, f"{scratch_dir}/in", f"{scratch_dir}/runs", f"{scratch_dir}/audit")
+        run_latest_snapshot(spark, f"{scratch_dir}/in", f"{scratch_dir}/runs", f"{scratch_dir}/audit", snapshot=f"{scratch_dir}/in/20240201_000000")
     failed = read_audit(spark, f"{scratch_dir}/audit").collect()
     assert len(failed) == 1 and failed[0].status == "failed" and "order_items" in failed[0].error
     with pytest.raises(SnapshotError, match="No snapshot"):
@@ -164,9 +163,39 @@ def test_run_latest_snapshot_reports_missing_tables(spark, scratch_dir):
     assert read_audit(spark, f"{scratch_dir}/audit").where("correlation_id = 'r9' AND status = 'failed'").count() == 1
 
 
+def test_snapshot_counts_once_all_its_files_are_there(spark, scratch_dir):
+    base, runs, audit = (f"{scratch_dir}/{n}" for n in ("in", "runs", "audit"))
+    land_snapshot(spark, tables(spark), base, "20240101_000000")
+    late = f"{base}/20240201_000000"
+    for name in ("customers", "order_headers"):
+        write_csv(tables(spark)[name], f"{late}/{name}")
+    with pytest.raises(SnapshotError, match="order_items"):
+        mark_complete(spark, late)
+    write_csv(tables(spark)["order_items"], f"{late}/order_items")
+    assert not is_complete(spark, late) and latest_snapshot(spark, base).endswith("20240101_000000")
+    assert [r.run_id for r in backfill(spark, base, runs, audit)] == ["20240101_000000"]
+    mark_complete(spark, late)
+    assert latest_snapshot(spark, base) == late
+    # A marker that arrived before the last file of its table, as when a folder is copied.
+    part = next(p for p in os.listdir(f"{late}/order_items") if p.startswith("part"))
+    os.rename(f"{late}/order_items/{part}", f"{scratch_dir}/{part}")
+    assert not is_complete(spark, late) and backfill(spark, base, runs, audit) == []
+    os.rename(f"{scratch_dir}/{part}", f"{late}/order_items/{part}")
+    assert [r.run_id for r in backfill(spark, base, runs, audit)] == ["20240201_000000"]
+
+
+def test_failed_rerun_shows_no_rows(spark, scratch_dir):
+    snap = land_snapshot(spark, tables(spark), f"{scratch_dir}/in", "20240101_000000")
+    run_fact_job(spark, snap, f"{scratch_dir}/runs", "r", f"{scratch_dir}/audit")
+    run_fact_job(spark, snap, f"{scratch_dir}/runs", "other", f"{scratch_dir}/audit")
+    with pytest.raises(SnapshotError):
+        run_fact_job(spark, f"{scratch_dir}/nowhere", f"{scratch_dir}/runs", "r", f"{scratch_dir}/audit")
+    assert read_run(spark, f"{scratch_dir}/runs", "r").count() == 0
+    assert {r.run_id for r in read_all_runs(spark, f"{scratch_dir}/runs").collect()} == {"other"}
+
+
 def test_csv_inferred_types(spark, scratch_dir):
     from factline.sources.csv import read_csv_inferred
-    from factline.sources.snapshots import write_csv
     df = spark.createDataFrame([("o1", 1, "10.50", "2.00"), ("o2", 2, "N/A", "1.00"), ("o3", None, "", "0.5")],
                                "order_id string, order_item_id bigint, price string, freight_value string")
     write_csv(df, f"{scratch_dir}/items")
@@ -226,7 +255,7 @@ def test_snapshot_names_compare_as_text(spark, scratch_dir):
 
 def test_late_items_report(spark, scratch_dir):
     from factline.plans.reports import late_items_report
-    from factline.sources.snapshots import read_all_snapshots, write_csv
+    from factline.sources.snapshots import read_all_snapshots
     items = spark.createDataFrame([("o1", 1), ("o2", 1), ("o2", 2), ("o3", 1), (None, 1)],
                                   "order_id string, order_item_id bigint")
     early = spark.createDataFrame([("o1",)], "order_id string")

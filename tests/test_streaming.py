@@ -92,6 +92,10 @@ def test_snapshot_watch_runs_each_complete_snapshot_once(spark, scratch_dir):
     counts = {r.run_id: r["count"] for r in read_all_runs(spark, runs).groupBy("run_id").count().collect()}
     assert counts == {"20240101_000000": 4, "20240201_000000": 4}
     assert spark.read.parquet(audit).count() == 2
+    land_snapshot(spark, t | {"order_items": i.where("false")}, base, "20240301_000000")  # gives no facts, so it fails
+    land_snapshot(spark, t, base, "20240401_000000")
+    start_snapshot_watch(spark, base, runs, audit, ck).awaitTermination()
+    assert sorted(r[0] for r in read_all_runs(spark, runs).select("run_id").distinct().collect())[2:] == ["20240401_000000"]
 
 
 def test_fact_stream_with_compaction_matches_without(spark, scratch_dir):
