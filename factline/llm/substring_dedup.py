@@ -2,11 +2,14 @@
 
 A passage of ``WINDOW`` words can only repeat where the ``PREFIX`` words at its anchor
 repeat; the anchor is the run of least hash in it, so equal passages have equal anchors.
-Anchors that occur once are dropped. The others, with the words around them, are split
-by the words at the anchor into groups that fit in memory. In each group the words are
-added one by one, which splits the suffixes level by level as the paths of a suffix tree
-do; a node of depth ``WINDOW`` with two leaves is a repeated passage. Where a prefix is
-so frequent that its group would not fit, the prefix is lengthened to the whole passage.
+Anchors that occur once are dropped. The others, with the words of the passages that they
+anchor, are split by the words at the anchor into groups that fit in memory. A prefix that
+is too frequent for that is lengthened, first by the words after or before it, then to the
+whole passage. In each group the suffixes are put in order, as the leaves of a suffix tree
+are: two neighbours branch off where their words first differ, and where that is
+``WINDOW`` words deep or deeper, both are repeated passages.
+
+Equal texts take part once. A text that occurs again has no passage of its own anyway.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factline.llm.shared import numbered, staged, with_text
+from factline.llm.shared import staged, with_text
 from factline.llm.words import codes, runs, words_of
 
 WINDOW = 35
@@ -26,8 +29,11 @@ PREFIX = 8
 REACH = WINDOW - PREFIX
 """Words by which a passage may start before its anchor."""
 
+LONGER = REACH // 2 + 1
+"""Words by which a frequent prefix is lengthened. Every passage has as many after its anchor's prefix or before it."""
+
 GROUP_SUFFIXES = 50_000
-"""Suffixes with their surroundings in a group of prefixes, about 15 MB."""
+"""Anchors with the words around them in a group of prefixes, about 25 MB when put in order."""
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,86 +56,108 @@ def _anchor_rows(texts: pa.Array) -> pa.Array:
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per repeated anchor: its document, place and hash, the passages it anchors, and the words they cover."""
+    """Per repeated anchor: its text and place, its hash, and the passages that it anchors.
+
+    ``back`` is how many words before the anchor the first of ``n`` passages starts,
+    ``words`` holds 16 bits of the code of each word that they cover, and ``checks`` a
+    64-bit hash of each whole passage, which tells apart words that share those bits.
+    """
+    kinds = {"print": pa.binary(), "at": pa.int32(), "hash": pa.int64(), "back": pa.int32(), "n": pa.int32(), "words": pa.binary(), "checks": pa.binary()}
     for batch in batches:
         rows = []
-        for doc, text, repeated in zip(*(batch.column(c) for c in ("doc_id", "text", "repeated"))):
-            words = codes(words_of(text.as_py()))
+        for key, text, repeated in zip(*(batch.column(c) for c in ("print", "text", "repeated"))):
+            words, key = codes(words_of(text.as_py())), key.as_py()
             hashes, best = anchors(words)
             places, first, count = np.unique(best, return_index=True, return_counts=True)
             wanted = np.isin(hashes[places].view(np.int64), repeated.values.to_numpy(zero_copy_only=False))
-            short = words.astype(np.uint32)
+            short, checks = words.astype(np.uint16), runs(words, WINDOW)
             for at, start, n in zip(places[wanted].tolist(), first[wanted].tolist(), count[wanted].tolist()):
-                around = np.zeros(REACH + WINDOW, np.uint32)
-                left = start - at + REACH
-                around[left : left + n - 1 + WINDOW] = short[start : start + n - 1 + WINDOW]
-                rows.append((doc, at, int(hashes[at].view(np.int64)), left, n, around.tobytes()))
-        columns = list(zip(*rows)) or [[]] * 6
-        kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array([d.as_py() for d in columns[0]], kinds[0]), *(pa.array(c, k) for c, k in zip(columns[1:], kinds[1:]))], ["doc_id", "at", "hash", "left", "count", "around"])
-
-
-def _split(nodes: np.ndarray, by: np.ndarray) -> np.ndarray:
-    """Number of the child that each suffix goes to, from the number of its node and its next word."""
-    return np.unique(nodes.astype(np.uint64) << np.uint64(32) | by.astype(np.uint64), return_inverse=True)[1]
+                rows.append((key, at, int(hashes[at].view(np.int64)), at - start, n, short[start : start + n - 1 + WINDOW].tobytes(), checks[start : start + n].tobytes()))
+        columns = list(zip(*rows)) or [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _repeats(group: pa.Table) -> pa.Table:
-    """Per suffix of the group, a bit for each passage at its anchor that occurs at least twice."""
-    around = np.frombuffer(b"".join(group.column("around").to_pylist()), np.uint32).reshape(-1, REACH + WINDOW)
-    left, count, copies = (group.column(c).to_numpy() for c in ("left", "count", "copies"))
-    right = {PREFIX: np.unique(group.column("hash").to_numpy(), return_inverse=True)[1]}
-    for depth in range(PREFIX, WINDOW):
-        right[depth + 1] = _split(right[depth], around[:, REACH + depth])
-    before, found = np.zeros(len(around), np.int64), np.zeros(len(around), np.int64)
-    for back in range(REACH + 1):  # the passage that starts so many words before the anchor
-        if back:
-            before = _split(before, around[:, REACH - back])
-        here = np.flatnonzero((left <= REACH - back) & (REACH - back < left + count))
-        _, node = np.unique(before[here] << 32 | right[WINDOW - back][here], return_inverse=True)
-        leaves = np.bincount(node, copies[here])
-        found[here[leaves[node] > 1]] |= 1 << back
-    return pa.table([group.column("suffix"), pa.array(found)], ["suffix", "passages"])
-
-
-def _long_prefix_repeats(suffixes: DataFrame) -> DataFrame:
-    """The same for suffixes of very frequent prefixes: each whole passage is its own prefix, counted by its hash."""
-    back = F.explode(F.sequence(REACH - F.col("left") - F.col("count") + 1, REACH - F.col("left")))
-    passages = suffixes.select("suffix", "copies", "hash", "around", back.alias("back"))
-    words = F.substring("around", (REACH - F.col("back")) * 4 + 1, F.lit(WINDOW * 4))
-    passages = passages.select("suffix", "copies", "back", F.md5(words).alias("words"))
-    repeated = passages.groupBy("back", "words").agg(F.sum("copies").alias("n")).where("n > 1")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("back"))
-    return passages.join(repeated, ["back", "words"]).groupBy("suffix").agg(F.bit_or(bit).alias("passages"))
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, found): per document (doc_id, text) with repeated passages, its anchors and a bit per passage there."""
-    ids = docs.schema["doc_id"].dataType.simpleString()
+    """Per anchor of the group, a bit for each passage ``low`` to ``high`` words before it that occurs at least twice."""
+    owner, backs, suffixes = [], [], []
+    columns = (group.column(c).to_pylist() for c in ("back", "low", "high", "words", "checks"))
+    for row, (back, low, high, words, checks) in enumerate(zip(*columns)):
+        for b in range(high, low - 1, -1):
+            at = back - b
+            suffixes += words[2 * at : 2 * (at + WINDOW)], checks[8 * at : 8 * at + 8]
+            owner.append(row)
+            backs.append(b)
+    leaves = np.frombuffer(b"".join(suffixes), f"V{2 * WINDOW + 8}")
+    order = np.argsort(leaves, kind="stable")
+    same = leaves[order][1:] == leaves[order][:-1]  # neighbours that branch off below the depth of a passage
+    repeated = np.zeros(len(leaves), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    found = np.zeros(group.num_rows, np.int64)
+    np.bitwise_or.at(found, np.array(owner)[repeated], 1 << np.array(backs)[repeated])
+    return pa.table([group.column("print"), group.column("at"), pa.array(found)], ["print", "at", "passages"])
+
+
+def _lengthened(suffixes: DataFrame) -> DataFrame:
+    """Suffixes of frequent prefixes by longer ones: the words after the prefix for passages that reach far enough, those before it for the others."""
+    far = REACH - LONGER  # a passage that starts so far before the anchor, or less, has LONGER words after the prefix
+    after = F.struct(F.col("low"), F.least("high", F.lit(far)).alias("high"), F.substring("words", 2 * F.col("back") + 1, F.lit(2 * (PREFIX + LONGER))).alias("prefix"))
+    before = F.struct(F.greatest("low", F.lit(far + 1)).alias("low"), F.col("high"), F.substring("words", 2 * (F.col("back") - far - 1) + 1, F.lit(2 * (PREFIX + far + 1))).alias("prefix"))
+    halves = suffixes.withColumn("half", F.explode(F.array(after, before))).where("half.low <= half.high")
+    return halves.withColumns({"hash": F.xxhash64("hash", "half.prefix"), "low": F.col("half.low"), "high": F.col("half.high")}).drop("half")
+
+
+def _whole_passages(suffixes: DataFrame) -> DataFrame:
+    """The same as ``_repeats`` where even longer prefixes are too frequent: each whole passage is its own prefix."""
+    each = suffixes.select("print", "at", "back", "words", "checks", F.explode(F.sequence("low", "high")).alias("b"))
+    at = F.col("back") - F.col("b")
+    passage = F.md5(F.concat(F.substring("words", 2 * at + 1, F.lit(2 * WINDOW)), F.substring("checks", 8 * at + 1, F.lit(8))))
+    each = each.select("print", "at", "b", passage.alias("passage"))
+    repeated = each.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("b"))
+    return each.join(repeated, "passage").groupBy("print", "at").agg(F.bit_or(bit).alias("passages"))
+
+
+def _grouped_repeats(suffixes: DataFrame, n_suffixes: int) -> DataFrame:
+    """``_repeats`` of suffixes dealt by prefix into groups of about ``GROUP_SUFFIXES``."""
+    part = F.pmod("hash", F.lit(n_suffixes // GROUP_SUFFIXES + 1))
+    return suffixes.withColumn("part", part).groupBy("part").applyInArrow(_repeats, "print binary, at int, passages long").where("passages != 0")
+
+
+def repeated_passages(texts: DataFrame) -> DataFrame:
+    """(of_print, copies, found): how often each of ``texts`` (print, text) occurs, its anchors and a bit per repeated passage there.
+
+    Rows with equal ``print`` have equal texts. Texts that occur once without repeated passages are left out.
+    """
     anchor_lists = F.arrow_udf(_anchor_rows, "array<bigint>")
-    listed = staged(docs.select("doc_id", anchor_lists("text").alias("hashes")), "anchors")
-    each = listed.select("doc_id", F.explode("hashes").alias("hash"))
-    # staged, so that the join below deals out its rows anew and Spark can split a very frequent anchor
-    often = staged(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-anchors")
-    wanted = each.join(often, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
-    schema = f"doc_id {ids}, at int, hash long, left int, count int, around binary"
-    near = staged(docs.join(wanted, "doc_id").select("doc_id", "text", "repeated").mapInArrow(_surroundings, schema), "surroundings")
-
-    key = F.md5(F.concat(F.col("around"), F.encode(F.concat_ws(",", "left", "count"), "utf-8")))
-    suffixes = near.groupBy("hash", "left", "count", "around").agg(F.count("*").alias("copies")).withColumn("suffix", key)
-    sizes = near.groupBy("hash").agg(F.count("*").alias("n"))
-    frequent = sizes.where(F.col("n") > GROUP_SUFFIXES).select("hash")
-    groups = near.count() // GROUP_SUFFIXES + 1
-    usual = suffixes.join(frequent, "hash", "left_anti").withColumn("part", F.pmod("hash", F.lit(groups)))
-    trees = usual.groupBy("part").applyInArrow(_repeats, "suffix string, passages long").where("passages != 0")
-    found = trees.union(_long_prefix_repeats(suffixes.join(frequent, "hash", "left_semi")))
-    return near.select("doc_id", "at", key.alias("suffix")).join(found, "suffix").groupBy("doc_id").agg(F.collect_list(F.struct("at", "passages")).alias("found"))
-
-
-def kept_words(texts: pa.Array, found: pa.Array) -> pa.Array:
+    listed = texts.select("print", anchor_lists("text").alias("hashes")).groupBy("print").agg(F.count("*").alias("copies"), F.first("hashes").alias("hashes"))
+    listed = staged(listed, "anchors")
+    each = listed.select("print", F.explode("hashes").alias("hash"))
+    # staged, so that the joins below deal out its rows anew and Spark can split a very frequent anchor
+    often = staged(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+    limit = F.col("n") <= GROUP_SUFFIXES
+    n_usual, n_frequent = (n or 0 for n in often.agg(F.sum(F.when(limit, F.col("n"))), F.sum(F.when(~limit, F.col("n")))).first())
+
+    def suffixes(prefixes: DataFrame) -> DataFrame:
+        wanted = each.join(prefixes.select("hash"), "hash").groupBy("print").agg(F.collect_set("hash").alias("repeated"))
+        once = texts.groupBy("print").agg(F.first("text").alias("text"))
+        near = once.join(wanted, "print").mapInArrow(_surroundings, "print binary, at int, hash long, back int, n int, words binary, checks binary")
+        return near.withColumns({"low": F.col("back") - F.col("n") + 1, "high": F.col("back")})
+
+    found = _grouped_repeats(suffixes(often.where(limit)), n_usual)
+    if n_frequent:
+        longer = staged(_lengthened(suffixes(often.where(~limit))), "longer-prefixes")
+        frequent = longer.groupBy(F.col("hash").alias("frequent")).agg(F.count("*").alias("n_suffixes")).where(F.col("n_suffixes") > GROUP_SUFFIXES)
+        is_frequent = F.col("hash") == F.col("frequent")
+        found = found.union(_grouped_repeats(longer.join(frequent, is_frequent, "left_anti"), 2 * n_frequent))
+        found = found.union(_whole_passages(longer.join(frequent, is_frequent, "left_semi")))
+    lists = found.groupBy("print").agg(F.collect_list(F.struct("at", "passages")).alias("found"))
+    return listed.where("copies > 1").select("print", "copies").join(lists, "print", "full_outer").withColumnRenamed("print", "of_print")
+
+
+def kept_words(texts: pa.Array, copies: pa.Array, found: pa.Array) -> pa.Array:
     """Per text its number of words, and those outside of repeated passages joined by one space."""
     rows = []
-    for text, passages in zip(texts, found):
+    for text, n, passages in zip(texts, copies, found):
         words = words_of(text.as_py())
         edges = np.zeros(len(words) + 1, np.int64)
         for passage in passages.as_py() or ():
@@ -137,20 +165,23 @@ def kept_words(texts: pa.Array, found: pa.Array) -> pa.Array:
                 if passage["passages"] >> back & 1:
                     edges[passage["at"] - back] += 1
                     edges[passage["at"] - back + WINDOW] -= 1
+        if (n.as_py() or 1) > 1 and len(words) >= WINDOW:  # all of its passages occur in the other copies
+            edges[0] += 1
         keep = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
         rows.append({"n_words": len(words), "n_kept": len(keep), "text": b" ".join(words[i] for i in keep).decode("utf-8")})
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_kept", pa.int64()), ("text", pa.string())]))
 
 
-def _cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, text, row, kept): every row under a number of its own, with the words it keeps."""
-    rows = numbered(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id.n"))
+def _cut(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(text, row, kept): every row with the words it keeps."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.unhex(F.md5(text)).alias("print"), text.alias("text"), F.struct("*").alias("row"))
     keep = F.arrow_udf(kept_words, "n_words long, n_kept long, text string")
-    found = repeated_passages(rows.select("doc_id", "text")).withColumnRenamed("doc_id", "of_doc")
-    return rows.join(found, F.col("doc_id") == F.col("of_doc"), "left").withColumn("kept", keep("text", "found"))
+    found = repeated_passages(rows.select("print", "text"))
+    return rows.join(found, F.col("print") == F.col("of_print"), "left").withColumn("kept", keep("text", "copies", "found"))
 
 
-def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the words covered by a passage of 35 words that also starts anywhere else.
 
     All rows and columns stay. Texts that lose words keep the others joined by one
@@ -158,7 +189,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty. Every row is a document, also where ids repeat or are NULL. An empty
     table stays empty.
     """
-    cut = _cut(docs, id_col, text_col)
+    cut = _cut(docs, text_col)
     text: Column = F.when(F.col("kept.n_kept") < F.col("kept.n_words"), F.col("kept.text")).otherwise(F.col("text"))
     return cut.select(*with_text(F.col("row"), docs.columns, text, text_col))
 

@@ -4,13 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from factline.llm import substring_dedup
 from factline.llm.components import connected_groups
 from factline.llm.exact_dedup import exact_duplicates
 from factline.llm.line_dedup import within_edits, without_repeated_lines
 from factline.llm.minhash_dedup import marks, near_duplicates, shingle_set, shingles
 from factline.llm.substring_dedup import without_repeated_passages
+from factline.llm.words import codes
 
 
 def test_exact_duplicates(odd_documents):
@@ -114,6 +117,40 @@ def test_marks_never_differ_more_than_the_shingles():
             assert np.unpackbits((marks(a) ^ marks(b)).view(np.uint8)).sum() <= len(np.setxor1d(a, b))
 
 
+def without_repeated_windows(texts: list[str]) -> list[str]:
+    """Each text without the words in a window of 35 that also starts elsewhere."""
+    words = [t.split() for t in texts]
+    seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
+    covered = [{j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)} for w in words]
+    return [" ".join(x for i, x in enumerate(w) if i not in c) for w, c in zip(words, covered)]
+
+
+@pytest.mark.parametrize("group", [50_000, 3, 1])
+def test_repeated_passages_of_any_prefix_length(spark, monkeypatch, group):
+    """Frequent prefixes go other ways than rare ones; all must give the same."""
+    monkeypatch.setattr(substring_dedup, "GROUP_SUFFIXES", group)
+    rng = random.Random(group)
+    passage = [f"p{i}" for i in range(90)]
+    texts = []
+    for n in range(24):
+        start = rng.randrange(60)
+        shared = passage[start : start + rng.choice([20, 35, 36, 60])]
+        texts.append(" ".join([f"a{n}_{i}" for i in range(rng.randrange(40))] + shared * rng.choice([1, 1, 2]) + [f"b{n}_{i}" for i in range(rng.randrange(40))]))
+    texts += texts[:3] + ["", "short text", "short text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [" ".join(r.text.split()) for r in without_repeated_passages(docs).orderBy("doc_id").collect()]
+    assert got == without_repeated_windows(texts)
+
+
+def test_passages_that_differ_in_words_of_similar_codes_stay(spark):
+    """The two words share the 32 low bits of their codes, so only the whole codes tell their passages apart."""
+    one, other = codes([b"item37169", b"item45696"])
+    assert one != other and np.uint32(one & np.uint64(2**32 - 1)) == np.uint32(other & np.uint64(2**32 - 1))
+    texts = [" ".join([f"w{i}" for i in range(17)] + [w] + [f"v{i}" for i in range(17)]) for w in ("item37169", "item45696")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in without_repeated_passages(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_repeated_passages(odd_documents):
     texts = {r.doc_id: (r.text or "").split() for r in odd_documents.collect()}
     seen = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))

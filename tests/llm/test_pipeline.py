@@ -8,7 +8,7 @@ def test_stages_keep_columns_and_handle_odd_rows(odd_documents, tmp_path, spark)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == odd_documents.columns, name
-    assert sorted(r.doc_id for r in docs.collect()) == [1, 10]  # 10 lost its only line, a copy of 1, and no other kept text is empty
+    assert sorted(r.doc_id for r in docs.collect()) == [1, 8]  # 8 and 10 lost their only line, close to that of 1, and of equal empty texts the smaller id stays
     odd_documents.where("false").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
