@@ -32,8 +32,8 @@ REACH = WINDOW - PREFIX
 LONGER = REACH // 2 + 1
 """Words by which a frequent prefix is lengthened. Every passage has as many after its anchor's prefix or before it."""
 
-GROUP_SUFFIXES = 50_000
-"""Anchors with the words around them in a group of prefixes, about 25 MB when put in order."""
+GROUP_SUFFIXES = 10_000
+"""Anchors with the words around them in a group of prefixes, about 5 MB when put in order."""
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +55,8 @@ def _anchor_rows(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per repeated anchor: its text and place, its hash, and the passages that it anchors.
+def _surroundings(batches: Iterable[pa.RecordBatch], wanted_hashes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Per anchor of ``wanted_hashes``, or else those in ``repeated``: its text and place, its hash, and the passages that it anchors.
 
     ``back`` is how many words before the anchor the first of ``n`` passages starts,
     ``words`` holds 16 bits of the code of each word that they cover, and ``checks`` a
@@ -65,11 +65,12 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     kinds = {"print": pa.binary(), "at": pa.int32(), "hash": pa.int64(), "back": pa.int32(), "n": pa.int32(), "words": pa.binary(), "checks": pa.binary()}
     for batch in batches:
         rows = []
-        for key, text, repeated in zip(*(batch.column(c) for c in ("print", "text", "repeated"))):
+        for row, (key, text) in enumerate(zip(batch.column("print"), batch.column("text"))):
             words, key = codes(words_of(text.as_py())), key.as_py()
+            repeated = batch.column("repeated")[row].values.to_numpy(zero_copy_only=False) if wanted_hashes is None else wanted_hashes
             hashes, best = anchors(words)
             places, first, count = np.unique(best, return_index=True, return_counts=True)
-            wanted = np.isin(hashes[places].view(np.int64), repeated.values.to_numpy(zero_copy_only=False))
+            wanted = np.isin(hashes[places].view(np.int64), repeated)
             short, checks = words.astype(np.uint16), runs(words, WINDOW)
             for at, start, n in zip(places[wanted].tolist(), first[wanted].tolist(), count[wanted].tolist()):
                 rows.append((key, at, int(hashes[at].view(np.int64)), at - start, n, short[start : start + n - 1 + WINDOW].tobytes(), checks[start : start + n].tobytes()))
@@ -134,22 +135,26 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     each = listed.select("print", F.explode("hashes").alias("hash"))
     # staged, so that the joins below deal out its rows anew and Spark can split a very frequent anchor
     often = staged(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
-    limit = F.col("n") <= GROUP_SUFFIXES
-    n_usual, n_frequent = (n or 0 for n in often.agg(F.sum(F.when(limit, F.col("n"))), F.sum(F.when(~limit, F.col("n")))).first())
-
-    def suffixes(prefixes: DataFrame) -> DataFrame:
-        wanted = each.join(prefixes.select("hash"), "hash").groupBy("print").agg(F.collect_set("hash").alias("repeated"))
-        once = texts.groupBy("print").agg(F.first("text").alias("text"))
-        near = once.join(wanted, "print").mapInArrow(_surroundings, "print binary, at int, hash long, back int, n int, words binary, checks binary")
-        return near.withColumns({"low": F.col("back") - F.col("n") + 1, "high": F.col("back")})
-
-    found = _grouped_repeats(suffixes(often.where(limit)), n_usual)
-    if n_frequent:
-        longer = staged(_lengthened(suffixes(often.where(~limit))), "longer-prefixes")
-        frequent = longer.groupBy(F.col("hash").alias("frequent")).agg(F.count("*").alias("n_suffixes")).where(F.col("n_suffixes") > GROUP_SUFFIXES)
+    is_usual = F.col("n") <= GROUP_SUFFIXES
+    n_usual = often.agg(F.sum(F.when(is_usual, F.col("n")))).first()[0] or 0
+    schema = "print binary, at int, hash long, back int, n int, words binary, checks binary"
+    reach = {"low": F.col("back") - F.col("n") + 1, "high": F.col("back")}
+
+    wanted = each.join(often.where(is_usual).select("hash"), "hash").groupBy("print").agg(F.collect_set("hash").alias("repeated"))
+    once = texts.groupBy("print").agg(F.first("text").alias("text"))
+    found = _grouped_repeats(once.join(wanted, "print").mapInArrow(_surroundings, schema).withColumns(reach), n_usual)
+
+    # Each has more than GROUP_SUFFIXES anchors to itself, so these are few enough for every task to know them all, and
+    # the texts need not be shuffled. Equal texts all take part here; what they have in common is repeated in any case.
+    frequent = np.array([r.hash for r in often.where(~is_usual).select("hash").collect()], np.int64)
+    if len(frequent):
+        near = texts.mapInArrow(lambda batches: _surroundings(batches, frequent), schema).withColumns(reach)
+        longer = staged(_lengthened(near), "longer-prefixes")
+        still = longer.groupBy(F.col("hash").alias("frequent")).agg(F.count("*").alias("n_suffixes")).where(F.col("n_suffixes") > GROUP_SUFFIXES)
         is_frequent = F.col("hash") == F.col("frequent")
-        found = found.union(_grouped_repeats(longer.join(frequent, is_frequent, "left_anti"), 2 * n_frequent))
-        found = found.union(_whole_passages(longer.join(frequent, is_frequent, "left_semi")))
+        found = found.union(_grouped_repeats(longer.join(still, is_frequent, "left_anti"), longer.count()))
+        found = found.union(_whole_passages(longer.join(still, is_frequent, "left_semi")))
+    found = found.groupBy("print", "at").agg(F.bit_or("passages").alias("passages"))
     lists = found.groupBy("print").agg(F.collect_list(F.struct("at", "passages")).alias("found"))
     return listed.where("copies > 1").select("print", "copies").join(lists, "print", "full_outer").withColumnRenamed("print", "of_print")
 
