@@ -59,7 +59,7 @@ def _surroundings(batches: Iterable[pa.RecordBatch], wanted_hashes: np.ndarray |
     """Per anchor of ``wanted_hashes``, or else those in ``repeated``: its text and place, its hash, and the passages that it anchors.
 
     ``back`` is how many words before the anchor the first of ``n`` passages starts,
-    ``words`` holds 16 bits of the code of each word that they cover, and ``checks`` a
+    ``words`` holds 8 bits of the code of each word that they cover, and ``checks`` a
     64-bit hash of each whole passage, which tells apart words that share those bits.
     """
     kinds = {"print": pa.binary(), "at": pa.int32(), "hash": pa.int64(), "back": pa.int32(), "n": pa.int32(), "words": pa.binary(), "checks": pa.binary()}
@@ -71,7 +71,9 @@ def _surroundings(batches: Iterable[pa.RecordBatch], wanted_hashes: np.ndarray |
             hashes, best = anchors(words)
             places, first, count = np.unique(best, return_index=True, return_counts=True)
             wanted = np.isin(hashes[places].view(np.int64), repeated)
-            short, checks = words.astype(np.uint16), runs(words, WINDOW)
+            if not wanted.any():
+                continue
+            short, checks = words.astype(np.uint8), runs(words, WINDOW)
             for at, start, n in zip(places[wanted].tolist(), first[wanted].tolist(), count[wanted].tolist()):
                 rows.append((key, at, int(hashes[at].view(np.int64)), at - start, n, short[start : start + n - 1 + WINDOW].tobytes(), checks[start : start + n].tobytes()))
         columns = list(zip(*rows)) or [[]] * len(kinds)
@@ -85,10 +87,10 @@ def _repeats(group: pa.Table) -> pa.Table:
     for row, (back, low, high, words, checks) in enumerate(zip(*columns)):
         for b in range(high, low - 1, -1):
             at = back - b
-            suffixes += words[2 * at : 2 * (at + WINDOW)], checks[8 * at : 8 * at + 8]
+            suffixes += words[at : at + WINDOW], checks[8 * at : 8 * at + 8]
             owner.append(row)
             backs.append(b)
-    leaves = np.frombuffer(b"".join(suffixes), f"V{2 * WINDOW + 8}")
+    leaves = np.frombuffer(b"".join(suffixes), f"V{WINDOW + 8}")
     order = np.argsort(leaves, kind="stable")
     same = leaves[order][1:] == leaves[order][:-1]  # neighbours that branch off below the depth of a passage
     repeated = np.zeros(len(leaves), bool)
@@ -101,8 +103,8 @@ def _repeats(group: pa.Table) -> pa.Table:
 def _lengthened(suffixes: DataFrame) -> DataFrame:
     """Suffixes of frequent prefixes by longer ones: the words after the prefix for passages that reach far enough, those before it for the others."""
     far = REACH - LONGER  # a passage that starts so far before the anchor, or less, has LONGER words after the prefix
-    after = F.struct(F.col("low"), F.least("high", F.lit(far)).alias("high"), F.substring("words", 2 * F.col("back") + 1, F.lit(2 * (PREFIX + LONGER))).alias("prefix"))
-    before = F.struct(F.greatest("low", F.lit(far + 1)).alias("low"), F.col("high"), F.substring("words", 2 * (F.col("back") - far - 1) + 1, F.lit(2 * (PREFIX + far + 1))).alias("prefix"))
+    after = F.struct(F.col("low"), F.least("high", F.lit(far)).alias("high"), F.substring("words", F.col("back") + 1, F.lit(PREFIX + LONGER)).alias("prefix"))
+    before = F.struct(F.greatest("low", F.lit(far + 1)).alias("low"), F.col("high"), F.substring("words", F.col("back") - far, F.lit(PREFIX + far + 1)).alias("prefix"))
     halves = suffixes.withColumn("half", F.explode(F.array(after, before))).where("half.low <= half.high")
     return halves.withColumns({"hash": F.xxhash64("hash", "half.prefix"), "low": F.col("half.low"), "high": F.col("half.high")}).drop("half")
 
@@ -111,7 +113,7 @@ def _whole_passages(suffixes: DataFrame) -> DataFrame:
     """The same as ``_repeats`` where even longer prefixes are too frequent: each whole passage is its own prefix."""
     each = suffixes.select("print", "at", "back", "words", "checks", F.explode(F.sequence("low", "high")).alias("b"))
     at = F.col("back") - F.col("b")
-    passage = F.md5(F.concat(F.substring("words", 2 * at + 1, F.lit(2 * WINDOW)), F.substring("checks", 8 * at + 1, F.lit(8))))
+    passage = F.md5(F.concat(F.substring("words", at + 1, F.lit(WINDOW)), F.substring("checks", 8 * at + 1, F.lit(8))))
     each = each.select("print", "at", "b", passage.alias("passage"))
     repeated = each.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("b"))
