@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factline.functions import is_valid_number, parse_double
+from factline.sinks.steps import written_step
+from factline.sources.snapshots import write_csv
 
 OUTLIER_FACTOR = 100
 
@@ -61,3 +63,16 @@ def price_checked(items: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame
     far = (price <= 0) | (F.abs(price) == float("inf")) | (price > factor * middle) | (price < middle / factor)
     checked = rows.join(usual, F.col("product_id").eqNullSafe(F.col("of")), "left")
     return checked.select("row", "price", "usual_price", F.coalesce(is_valid_number("price") & far, F.lit(False)).alias("held_back"))
+
+
+def hold_back_outliers(items: DataFrame, held_back: str, passed: str) -> None:
+    """Write items with doubtful prices to ``held_back`` and all others, unchanged, to ``passed``.
+
+    ``held_back`` is Parquet with the price as read and the product's usual price beside
+    the ids; ``passed`` is CSV with a header, as the fact job reads a table of a snapshot.
+    Both are written from one stored result, so every row is in exactly one of them.
+    """
+    checked = written_step(price_checked(items), "checked-prices")
+    ids = [F.col(f"row.{c}") for c in ("order_id", "order_item_id", "product_id")]
+    checked.where("held_back").select(*ids, "price", "usual_price").write.parquet(held_back)
+    write_csv(checked.where("NOT held_back").select("row.*"), passed)

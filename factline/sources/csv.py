@@ -9,13 +9,14 @@ afterwards avoids an inference pass over the data and keeps ids such as
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factline.contracts import ORDER_CONTRACTS
-from factline.errors import SnapshotError
+from factline.errors import ContractError, SnapshotError
 from factline.sources.filesystem import FileSystem
 
 # Options shared by the writer and the readers: RFC 4180 quoting, text kept
@@ -36,9 +37,49 @@ CSV_OPTIONS: dict[str, str] = {
 DEFAULT_FILE_NAMES: dict[str, str] = {c.name: c.file_name for c in ORDER_CONTRACTS}
 
 
+LARGE_FILE = 1 << 30
+"""Bytes from which it pays to look for line breaks inside values, because a file without them can be split."""
+
+
+def _whole_files(spark: SparkSession, path: str) -> str:
+    """``true`` if each file of ``path`` must be read by one task to find its records.
+
+    A quoted value may hold line breaks, so a record's end can't be found from the middle
+    of a file. Exports in many files lose nothing by that. For a large file, one pass over
+    its lines tells whether a quoted value goes on in the next: a line then has an odd
+    number of quotes.
+    """
+    if max(FileSystem(spark).file_sizes(path).values(), default=0) < LARGE_FILE:
+        return "true"
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return str(not spark.read.text(path).where(quotes % 2 == 1).isEmpty()).lower()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with a header row; every column as text, empty fields NULL."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """A CSV export with a header row; every column as text, empty fields NULL.
+
+    Line breaks, quotes and commas inside quoted values are part of the text.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine=_whole_files(spark, path)).option("inferSchema", "false").csv(path)
+
+
+def load_exports(spark: SparkSession, exports: Mapping[str, str], required: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Exports of one table that differ in the order and number of their columns, as one table.
+
+    ``exports`` maps each export's name, which becomes the column ``export``, to its path.
+    Values are matched by header name; ``columns`` that an export lacks are NULL there. One
+    that lacks a ``required`` column fails the load, naming both, before any row is read.
+    """
+    tables = {name: read_csv_text(spark, path) for name, path in exports.items()}
+    for name, table in tables.items():
+        missing = [c for c in required if c not in table.columns]
+        if missing:
+            raise ContractError(f"Export {name} lacks required columns: {missing}")
+    parts = []
+    for name, table in tables.items():
+        values = [F.col(f"`{c}`") if c in table.columns else F.lit(None).cast("string").alias(c) for c in columns]
+        parts.append(table.select(F.lit(name).alias("export"), *values))
+    return reduce(DataFrame.union, parts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -48,7 +89,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     bounds it on large files.
     """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine=_whole_files(spark, path))
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .csv(path)
