@@ -138,15 +138,17 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     text = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
     counted = text.mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
-    counts = staged(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-    groups = counts.where("term IS NULL").select("lang", "source")
-    common = counts.where("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs")
-    kept = staged(counts.drop("docs").join(common, ["lang", "term"]), "common-terms")
+    # Dealt out by term, the rows need no further shuffle to sum up each source and then the language.
+    counts = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    of_lang = Window.partitionBy("lang", "term")
+    counts = counts.withColumns({"lang_n": F.sum("n").over(of_lang), "docs": F.sum("docs").over(of_lang)})
+    counts = staged(counts.where((F.col("docs") >= LEAST_DOCUMENTS) | F.col("term").isNull()).drop("docs"), "common-terms")
+    groups, kept = counts.where("term IS NULL").select("lang", "source"), counts.where("term IS NOT NULL")
 
     def share(n: str, total: str) -> F.Column:
         return F.expr(f"1 + (CAST({UNIT} AS DECIMAL(10, 0)) * ({n} + {PRIOR})) DIV ({total} + {PRIOR} * terms)")
 
-    langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
     groups = staged(groups, "source-totals")
