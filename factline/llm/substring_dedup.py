@@ -147,10 +147,10 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     found = _grouped_repeats(once.join(wanted, "print").mapInArrow(_surroundings, schema).withColumns(reach), n_usual)
 
     # Each has more than GROUP_SUFFIXES anchors to itself, so these are few enough for every task to know them all, and
-    # the texts need not be shuffled. Equal texts all take part here; what they have in common is repeated in any case.
+    # the texts need not be shuffled. Equal texts are found again here, and left with one set of rows before the shuffle.
     frequent = np.array([r.hash for r in often.where(~is_usual).select("hash").collect()], np.int64)
     if len(frequent):
-        near = texts.mapInArrow(lambda batches: _surroundings(batches, frequent), schema).withColumns(reach)
+        near = texts.mapInArrow(lambda batches: _surroundings(batches, frequent), schema).dropDuplicates(["print", "at"]).withColumns(reach)
         longer = staged(_lengthened(near), "longer-prefixes")
         still = longer.groupBy(F.col("hash").alias("frequent")).agg(F.count("*").alias("n_suffixes")).where(F.col("n_suffixes") > GROUP_SUFFIXES)
         is_frequent = F.col("hash") == F.col("frequent")
