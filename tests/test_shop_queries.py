@@ -6,6 +6,7 @@ import pytest
 
 from factline.plans import shop_queries as shop
 from factline.plans import shop_sql as sql
+from factline.plans.deliveries import late_delivery_forecast
 
 from comparing import assert_same_rows, data_root
 
@@ -25,3 +26,29 @@ def test_query_matches_sql(spark, name, scale):
     query, reference = CASES[name]
     folder = f"{data_root()}/{scale}"
     assert_same_rows(query(spark, folder), folder, reference)
+
+
+def test_late_deliveries_are_foreseen(spark):
+    rows = shop.late_delivery_forecast(spark, f"{data_root()}/sf0.01").collect()
+    assert len({r.order_id for r in rows}) == len(rows) >= 1000
+    late, good = ([r.late_probability for r in rows if r.late is is_late] for is_late in (True, False))
+    right = sum((a > b) + (a == b) / 2 for a in late for b in good) / len(late) / len(good)  # the area under the ROC curve
+    assert right >= 0.85
+    assert abs(sum(late + good) / len(rows) - len(late) / len(rows)) <= 0.05
+
+
+def test_forecast_knows_nothing_of_the_delivery_itself(spark):
+    """Orders made up for the test: the last two differ only in when they were delivered."""
+    def order(i, bought, delivered):
+        return (f"o{i}", f"c{i % 2}", "delivered", f"{bought} 10:00:00", f"{delivered} 10:00:00", "2023-08-20 00:00:00" if i >= 20 else "2023-02-10 00:00:00")
+
+    past = [order(i, f"2023-01-{i + 1:02d}", f"2023-02-{i + 1:02d}") for i in range(20)]
+    asked = [order(20, "2023-08-01", "2023-08-10"), order(22, "2023-08-01", "2023-09-10")]
+    columns = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    headers = spark.createDataFrame(past + asked, ", ".join(f"{c} string" for c in columns))
+    customers = spark.createDataFrame([("c0", "x", "AA")], "customer_id string, customer_city string, customer_state string")
+    items = spark.createDataFrame([("o1", "s", "1.00")], "order_id string, seller_id string, freight_value string")
+    on_time, late = sorted(late_delivery_forecast(customers, headers, items).collect(), key=lambda r: r.order_id)
+    assert (on_time.late, late.late) == (False, True) and on_time.late_probability == late.late_probability
+    none_learned = late_delivery_forecast(customers, headers.where("order_id IN ('o20', 'o22')"), items).collect()
+    assert [r.late_probability for r in none_learned] == [0.5, 0.5]
