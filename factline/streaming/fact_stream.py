@@ -1,14 +1,14 @@
 """Keep the fact table and revenue per city current as item files stream in.
 
 Items arrive as a stream; order headers and customers are tables, cleaned
-as the fact build cleans them, once per stream start. Per item key the stream
-keeps the least raw item row (a stateful aggregation, see ``upserts``). Each
-micro-batch emits the keys whose survivor it touched; for those keys it
-writes a fact change row (the new fact, or a tombstone when the survivor is
-invalid or has no delivered order and customer) to the fact log, and the
-change in row count and revenue per city, against the key's previous fact,
-to the revenue log. The current fact table is the latest change per key;
-revenue per city is the sum of the revenue changes.
+as the fact build cleans them, once per stream start. Each micro-batch is cut
+down to its least raw item row per key (see ``upserts``), joined with the
+orders and appended to the fact log. The current fact of a key is its least
+raw item row over the whole log with the latest order columns; a key whose
+survivor is invalid or has no delivered order and customer has none.
+Revenue per city is the sum of the changes in the revenue log: each
+micro-batch adds the change in row count and revenue per city, against the
+previous facts of the keys it touched.
 
 Money deltas stay exact and invertible: finite amounts are summed as
 decimals and infinities are counted, so removing a replaced fact subtracts
@@ -17,17 +17,16 @@ exactly what adding it added.
 Both logs are written one folder per batch id with overwrite, so a batch
 replayed after a restart neither loses nor repeats its changes.
 
-Scaling note: the previous facts are looked up only for keys that may have
-been seen in an earlier batch (flagged by the stateful aggregation); a batch
-of new keys only, the common case, reads nothing back. When a lookup is
-needed it joins those keys with the fact log, which is compacted every few
-batches (see ``changelog.compact``) so that join stays proportional to the
-current table rather than to the whole history.
+Scaling note: the stream keeps no state of its own, so the number of keys is
+bound by the logs' storage, not by the executors' memory. Only the revenue
+log needs earlier facts: it costs one pass over the fact log per micro-batch.
+The log is compacted every few batches (see ``changelog.compact``), so that
+pass stays proportional to the current table rather than to the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,13 +36,14 @@ from factline.contracts import FACT_COLUMNS, FACT_SCHEMA, ORDER_ITEMS
 from factline.functions import is_valid_number, parse_double, total_value
 from factline.operators.quality import drop_critical_nulls
 from factline.streaming.changelog import BATCH_ID, compact, read_batches, write_batch
-from factline.streaming.upserts import least_struct
+from factline.streaming.upserts import least_per_key, least_struct
 
 KEY = ("order_id", "order_item_id")
 
+ORDER_COLUMNS = ("customer_id", "customer_city", "customer_state", "order_status", "order_purchase_timestamp")
+
 FACT_LOG_SCHEMA = T.StructType(
-    [T.StructField("order_item_id", T.LongType()), *FACT_SCHEMA.fields,
-     T.StructField("present", T.BooleanType())]
+    [*[T.StructField(c, ORDER_ITEMS.type_of(c)) for c in ORDER_ITEMS.columns], *[FACT_SCHEMA[c] for c in ORDER_COLUMNS]]
 )
 
 REVENUE_LOG_SCHEMA = T.StructType(
@@ -59,36 +59,6 @@ REVENUE_LOG_SCHEMA = T.StructType(
 )
 
 
-def changed_survivors(items: DataFrame) -> DataFrame:
-    """Stream of (key, least raw price and freight) for every key a batch touches.
-
-    ``seen_before`` is true when the key may have had rows in an earlier
-    micro-batch: the aggregation also keeps, per key, the range of batch
-    times and of input-file hashes of its rows. Every file belongs to one
-    batch, so a key seen earlier always spans two files (or two batch
-    times); a key whose copies only came in one batch may be flagged too,
-    which costs a lookup but never a wrong result.
-    """
-    rows = drop_critical_nulls(items.select(*ORDER_ITEMS.columns), ORDER_ITEMS.critical)
-    rows = rows.withColumns({
-        "__batch_time": F.current_timestamp(),
-        "__file": F.xxhash64(F.input_file_name()),
-    })
-    agg = rows.groupBy(*KEY).agg(
-        F.min(least_struct(ORDER_ITEMS.tie_break, ORDER_ITEMS.tie_break)).alias("__least"),
-        F.min("__batch_time").alias("__first_time"),
-        F.max("__batch_time").alias("__last_time"),
-        F.min("__file").alias("__first_file"),
-        F.max("__file").alias("__last_file"),
-    )
-    seen_before = (F.col("__first_time") < F.col("__last_time")) | (F.col("__first_file") != F.col("__last_file"))
-    return agg.select(
-        *KEY,
-        *[F.col(f"__least.{c}").alias(c) for c in ORDER_ITEMS.tie_break],
-        seen_before.alias("seen_before"),
-    )
-
-
 def order_dimensions(orders_clean: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """Delivered orders with their customer's city and state (one row per order)."""
     return orders_clean.join(customers_clean, "customer_id", "inner").select(
@@ -97,19 +67,37 @@ def order_dimensions(orders_clean: DataFrame, customers_clean: DataFrame) -> Dat
     )
 
 
-def current_facts_log(log: DataFrame) -> DataFrame:
-    """Latest change per key of a fact log."""
-    w = Window.partitionBy(*KEY).orderBy(F.col(BATCH_ID).desc())
-    return log.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+def survivors(log: DataFrame, *version: str) -> DataFrame:
+    """Per key of a fact log, its least raw item row and its latest order columns.
+
+    ``version`` may name columns that tell several versions of the log apart.
+    """
+    latest = log.groupBy(*KEY, *version).agg(
+        F.min(least_struct(ORDER_ITEMS.tie_break, ORDER_ITEMS.tie_break)).alias("__item"),
+        F.max_by(F.struct(*ORDER_COLUMNS), BATCH_ID).alias("__order"),
+    )
+    return latest.select(
+        *KEY, *version, *[F.col(f"__item.{c}").alias(c) for c in ORDER_ITEMS.tie_break],
+        *[F.col(f"__order.{c}").alias(c) for c in ORDER_COLUMNS],
+    )
+
+
+def facts_of(survivors: DataFrame) -> DataFrame:
+    """The facts of those survivors that have valid numbers and a delivered order with a customer."""
+    parsed = survivors.where(F.col("customer_id").isNotNull()).withColumns(
+        {"price": parse_double("price"), "freight_value": parse_double("freight_value")}
+    )
+    valid = parsed.where(is_valid_number("price") & is_valid_number("freight_value"))
+    return valid.withColumn("total_value", total_value("price", "freight_value"))
 
 
-def revenue_parts(df: DataFrame, sign: int) -> DataFrame:
-    """Per fact row, its signed contribution: one row, and its money split into
+def revenue_parts(df: DataFrame) -> DataFrame:
+    """Per fact row, its contribution with the row's ``sign``: one row, and its money split into
     a decimal part, a part too large for decimals and counts of +Infinity, -Infinity and NaN."""
     v = F.col("total_value")
     small = F.abs(v) < EXACT_MONEY_LIMIT
     large = ~small & (F.abs(v) < F.lit(float("inf")))
-    s = F.lit(sign)
+    s = F.col("sign")
     return df.select(
         "customer_city",
         s.cast("bigint").alias("row_delta"),
@@ -121,79 +109,51 @@ def revenue_parts(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def compact_facts(log: DataFrame) -> DataFrame:
-    """State of a fact log: the latest change per key, tombstones dropped."""
-    return current_facts_log(log).where("present")
+def sum_per_city(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("customer_city").agg(
+        *[F.sum(c).cast(REVENUE_LOG_SCHEMA[c].dataType).alias(c)
+          for c in REVENUE_LOG_SCHEMA.fieldNames() if c != "customer_city"]
+    )
 
 
 def compact_revenue(log: DataFrame) -> DataFrame:
     """State of a revenue log: one summed row per city, empty cities dropped."""
-    sums = log.groupBy("customer_city").agg(
-        *[F.sum(c).cast(REVENUE_LOG_SCHEMA[c].dataType).alias(c)
-          for c in REVENUE_LOG_SCHEMA.fieldNames() if c != "customer_city"]
+    return sum_per_city(log).where(F.col("row_delta") != 0)
+
+
+def revenue_changes(spark: SparkSession, fact_root: str, batch_id: int) -> DataFrame:
+    """Changes per city that batch ``batch_id`` of the fact log makes to the facts before it.
+
+    For the keys that the batch touches, the facts before it count -1 and those after it +1.
+    """
+    batch = spark.read.schema(FACT_LOG_SCHEMA).parquet(f"{fact_root.rstrip('/')}/{BATCH_ID}={int(batch_id)}")
+    touched = batch.select(*[F.col(c).alias(f"__{c}") for c in KEY])
+    same_key = (F.col("order_id") == F.col("__order_id")) & F.col("order_item_id").eqNullSafe(F.col("__order_item_id"))
+    earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA, before=batch_id).join(touched, same_key, "left_semi")
+    versions = earlier.withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1)))).unionByName(
+        batch.withColumns({BATCH_ID: F.lit(batch_id).cast("bigint"), "sign": F.lit(1)})
     )
-    return sums.where(F.col("row_delta") != 0)
+    return sum_per_city(revenue_parts(facts_of(survivors(versions, "sign"))))
 
 
 def process_batch(
-    survivors: DataFrame,
+    items: DataFrame,
     batch_id: int,
     dims: DataFrame,
     fact_root: str,
     revenue_root: str | None,
     compact_every: int | None = None,
 ) -> None:
-    """Apply one micro-batch of changed survivors to the fact and revenue logs.
-
-    With a revenue log the fact changes are persisted: they then feed the
-    fact log, the revenue changes and the key lookup, and the stateful
-    aggregation behind the batch should run once.
-    """
-    spark = survivors.sparkSession
-    changes = None
-    try:
-        parsed = survivors.select(
-            *KEY, parse_double("price").alias("price"), parse_double("freight_value").alias("freight_value"),
-            "seen_before",
-        )
-        joined = parsed.join(dims, "order_id", "left")
-        present = is_valid_number("price") & is_valid_number("freight_value") & F.col("customer_id").isNotNull()
-        changes = joined.select(
-            "order_item_id",
-            "order_id",
-            *[
-                (F.when(present, total_value("price", "freight_value")) if c == "total_value"
-                 else F.when(present, F.col(c))).alias(c)
-                for c in FACT_COLUMNS if c != "order_id"
-            ],
-            present.alias("present"),
-            "seen_before",
-        )
+    """Apply one micro-batch of raw items to the fact and revenue logs."""
+    spark = items.sparkSession
+    least = least_per_key(items, KEY, ORDER_ITEMS.tie_break, ORDER_ITEMS.tie_break)
+    write_batch(least.join(dims, "order_id", "left").select(*FACT_LOG_SCHEMA.fieldNames()), fact_root, batch_id)
+    if revenue_root is not None:
+        write_batch(revenue_changes(spark, fact_root, batch_id), revenue_root, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, fact_root, FACT_LOG_SCHEMA, batch_id, survivors)
         if revenue_root is not None:
-            changes = changes.persist()
-            keys = changes.where("seen_before").select(*KEY)
-            if keys.isEmpty():
-                previous = spark.createDataFrame([], FACT_LOG_SCHEMA)
-            else:
-                earlier = read_batches(spark, fact_root, FACT_LOG_SCHEMA, before=batch_id)
-                same_key = (earlier["order_id"] == keys["order_id"]) & earlier["order_item_id"].eqNullSafe(
-                    keys["order_item_id"]
-                )
-                previous = current_facts_log(earlier.join(keys, same_key, "left_semi")).where("present")
-            deltas = revenue_parts(changes.where("present"), 1).unionByName(revenue_parts(previous, -1))
-            per_city = deltas.groupBy("customer_city").agg(
-                *[F.sum(c).cast(REVENUE_LOG_SCHEMA[c].dataType).alias(c)
-                  for c in REVENUE_LOG_SCHEMA.fieldNames() if c != "customer_city"]
-            )
-            write_batch(per_city, revenue_root, batch_id)
-        write_batch(changes.select(*FACT_LOG_SCHEMA.fieldNames()), fact_root, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, fact_root, FACT_LOG_SCHEMA, batch_id, compact_facts)
-            if revenue_root is not None:
-                compact(spark, revenue_root, REVENUE_LOG_SCHEMA, batch_id, compact_revenue)
-    finally:
-        if changes is not None:
-            changes.unpersist()
+            compact(spark, revenue_root, REVENUE_LOG_SCHEMA, batch_id, compact_revenue)
 
 
 def start_fact_stream(
@@ -225,10 +185,9 @@ def start_fact_stream(
         .sortWithinPartitions("order_id")
         .persist()
     )
+    rows = drop_critical_nulls(items.select(*ORDER_ITEMS.columns), ORDER_ITEMS.critical)
     return (
-        changed_survivors(items)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: process_batch(
+        rows.writeStream.foreachBatch(lambda df, batch_id: process_batch(
             df, batch_id, dims, fact_root, revenue_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -237,9 +196,8 @@ def start_fact_stream(
 
 
 def read_current_facts(spark: SparkSession, fact_root: str) -> DataFrame:
-    """The fact table now: latest change per key, tombstones removed."""
-    log = read_batches(spark, fact_root, FACT_LOG_SCHEMA)
-    return current_facts_log(log).where("present").select(*FACT_COLUMNS)
+    """The fact table now, one row per key that has a fact."""
+    return facts_of(survivors(read_batches(spark, fact_root, FACT_LOG_SCHEMA))).select(*FACT_COLUMNS)
 
 
 def read_revenue_by_city(spark: SparkSession, revenue_root: str) -> DataFrame:

@@ -4,6 +4,7 @@ restart from the checkpoint between turns."""
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -121,5 +122,14 @@ def test_fact_stream_with_compaction_matches_without(spark, scratch_dir):
     # By text, "10.00" < "9.00": the last copy of o1/1 does not replace the survivor.
     assert sorted((f[0], f[6]) for f in facts) == [("o1", 10.0), ("o1", 10.0), ("o3", -3.0)]
     assert revenue == sorted([("alpha", 2, 24.0), (None, 1, -2.0)], key=repr)
-    import os
     assert any(n.startswith("through=") for n in os.listdir(f"{scratch_dir}/every-2/facts/_state"))
+
+
+def test_revenue_stream_keeps_its_keys_in_files(spark, scratch_dir):
+    customers, orders, _ = edge_tables(spark)
+    turns = [[("o1", 1, "11.00", "2.00"), ("o1", 2, "1.00", "2.00")], [("o1", 1, "10.00", "2.00")]]
+    run_turns(spark, f"{scratch_dir}/src", turns, ITEM_SCHEMA, lambda s: start_fact_stream(
+        s, clean_order_headers(orders), clean_customers(customers), f"{scratch_dir}/facts",
+        f"{scratch_dir}/ck", revenue_root=f"{scratch_dir}/rev"))
+    assert [tuple(r) for r in read_revenue_by_city(spark, f"{scratch_dir}/rev").collect()] == [("alpha", 2, 15.0)]
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
