@@ -133,3 +133,15 @@ def test_revenue_stream_keeps_its_keys_in_files(spark, scratch_dir):
         f"{scratch_dir}/ck", revenue_root=f"{scratch_dir}/rev"))
     assert [tuple(r) for r in read_revenue_by_city(spark, f"{scratch_dir}/rev").collect()] == [("alpha", 2, 15.0)]
     assert not os.path.exists(f"{scratch_dir}/ck/state")
+
+
+def test_fact_stream_takes_the_latest_order_columns(spark, scratch_dir):
+    customers, orders, _ = edge_tables(spark)
+    people = clean_customers(customers)
+    turns = iter([people.withColumn("customer_city", F.lit("old")), people.withColumn("customer_city", F.lit("new"))])
+    rows = [[("o1", 1, "10.00", "2.00"), ("o1", 2, "1.00", "2.00")], [("o1", 1, "11.00", "2.00")]]
+    run_turns(spark, f"{scratch_dir}/src", rows, ITEM_SCHEMA, lambda s: start_fact_stream(
+        s, clean_order_headers(orders), next(turns), f"{scratch_dir}/facts", f"{scratch_dir}/ck"))
+    facts = read_current_facts(spark, f"{scratch_dir}/facts").select("customer_city", "price").collect()
+    assert sorted(tuple(r) for r in facts) == [("new", 10.0), ("old", 1.0)]
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
