@@ -1,12 +1,12 @@
 """Keyed upserts from a stream: keep, per key, the least row seen so far.
 
-The least row per key is kept by a stateful streaming aggregation (``min``
-of a struct that orders by the tie-break columns, NULLs last, then the
-payload), so each key's state is one row in Spark's checkpointed state
-store. In update mode a micro-batch emits only the keys it touched; those
-rows are appended to a per-batch table (``changelog``), and the current
-table is the least row per key over that log. The result is independent of
-arrival order and batch size, and a restart resumes from the checkpoint.
+Each micro-batch is cut down to its least row per key (``min`` of a struct
+that orders by the tie-break columns, NULLs last, then the payload) and
+appended to a per-batch table (``changelog``); the current table is the least
+row per key over that log. The stream itself keeps no state: keys live in the
+table's files, not in the executors' memory, and a micro-batch costs what its
+own rows cost. The result is independent of arrival order and batch size, and
+a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -59,17 +59,15 @@ def start_upsert(
     """
     rows = drop_critical_nulls(stream.select(*contract.columns), contract.critical)
     payload = [c for c in contract.columns if c not in contract.key]
-    changed = least_per_key(rows, contract.key, contract.tie_break, payload)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, sink_root, batch_id)
+        write_batch(least_per_key(df, contract.key, contract.tie_break, payload), sink_root, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(df.sparkSession, sink_root, df.schema, batch_id,
                     lambda log: dedup_by_key(log, contract.key, contract.tie_break))
 
     writer = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        rows.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )

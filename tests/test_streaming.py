@@ -145,3 +145,15 @@ def test_fact_stream_takes_the_latest_order_columns(spark, scratch_dir):
     facts = read_current_facts(spark, f"{scratch_dir}/facts").select("customer_city", "price").collect()
     assert sorted(tuple(r) for r in facts) == [("new", 10.0), ("old", 1.0)]
     assert not os.path.exists(f"{scratch_dir}/ck/state")
+
+
+def upserted(spark, scratch_dir, start, contract, schema, turns):
+    run_turns(spark, f"{scratch_dir}/src", turns, schema, lambda s: start(s, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
+    return sorted(tuple(r) for r in read_upserted(spark, f"{scratch_dir}/out", contract, text_schema(contract.columns, contract)).collect())
+
+
+def test_customer_upsert_keeps_its_keys_in_files(spark, scratch_dir):
+    schema = "customer_id string, customer_city string, customer_state string"
+    turns = [[("c1", "b", "x"), ("c1", "c", "x")], [("c1", "a", "y"), ("c2", "m", "z")]]
+    assert upserted(spark, scratch_dir, start_customer_upsert, CUSTOMERS, schema, turns) == [("c1", "a", "y"), ("c2", "m", "z")]
