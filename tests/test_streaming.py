@@ -15,7 +15,7 @@ from factline.streaming.fact_stream import read_current_facts, read_revenue_by_c
 from factline.streaming.hourly import read_hourly_orders, start_hourly_orders
 from factline.streaming.quarantine import read_quarantine, start_item_quarantine
 from factline.streaming.snapshot_watch import start_snapshot_watch
-from factline.streaming.upserts import read_upserted, start_customer_upsert, text_schema
+from factline.streaming.upserts import read_upserted, start_customer_upsert, start_order_state_upsert, text_schema
 from factline.sinks.runs import read_all_runs
 from factline.sources.snapshots import land_snapshot
 
@@ -157,3 +157,9 @@ def test_customer_upsert_keeps_its_keys_in_files(spark, scratch_dir):
     schema = "customer_id string, customer_city string, customer_state string"
     turns = [[("c1", "b", "x"), ("c1", "c", "x")], [("c1", "a", "y"), ("c2", "m", "z")]]
     assert upserted(spark, scratch_dir, start_customer_upsert, CUSTOMERS, schema, turns) == [("c1", "a", "y"), ("c2", "m", "z")]
+
+
+def test_order_upsert_keeps_its_keys_in_files(spark, scratch_dir):
+    schema = "order_id string, customer_id string, order_status string, order_purchase_timestamp string"
+    turns = [[("o1", "c1", "shipped", "2022-01-01"), ("o2", None, "shipped", "2022-01-01")], [("o1", "c1", "delivered", "2022-01-01")]]
+    assert upserted(spark, scratch_dir, start_order_state_upsert, ORDER_HEADERS, schema, turns) == [("o1", "c1", "delivered", "2022-01-01")]
