@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factline.functions import money_sum, normalize_state, parse_double, parse_iso_timestamp, total_value
+from factline.functions.text import path_name
 
 NUMBERS = [
     ("10.5", 10.5), (" 10.5 ", 10.5), ("\t7\n", 7.0), ("1e2", 100.0), ("2.5E1", 25.0),
@@ -89,3 +90,9 @@ def test_normalize_state(spark):
     once = df.select(normalize_state("s").alias("s"))
     assert [r.s for r in once.collect()] == ["SP", " RJ", "", "SS", "MG ", ""]
     assert [r.s for r in once.select(normalize_state("s").alias("s")).collect()] == [r.s for r in once.collect()]
+
+
+def test_path_names_are_cut_from_the_end(spark):
+    uri = spark.createDataFrame([("file:/data/2024%2001/run+1/part-0.csv",), ("part-0.csv",)], "uri string")
+    names = uri.select(path_name("uri"), path_name("uri", above=1), path_name("uri", above=2)).collect()
+    assert tuple(names[0]) == ("part-0.csv", "run+1", "2024 01")
