@@ -278,3 +278,14 @@ def test_catalog_table_refuses_another_root(spark, scratch_dir):
     with pytest.raises(ValueError, match="already exists"):
         publish_table(spark, "facts_root_db", "facts", f"{scratch_dir}/other")
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_snapshots_and_runs_are_stored_compressed(spark, scratch_dir):
+    snapshot = land_snapshot(spark, tables(spark), f"{scratch_dir}/in", "20240101_000000")
+    assert is_complete(spark, snapshot)
+    run_fact_job(spark, snapshot, f"{scratch_dir}/unused", "t1", f"{scratch_dir}/audit", sink=run_partition_sink(f"{scratch_dir}/facts", "t1"))
+    assert read_run_partitions(spark, f"{scratch_dir}/facts").count() == 4
+    landed = [f for _, _, files in os.walk(snapshot) for f in files if f.startswith("part-")]
+    stored = [f for _, _, files in os.walk(f"{scratch_dir}/facts") for f in files if f.startswith("part-")]
+    assert landed and all(f.endswith(".csv.gz") for f in landed)
+    assert stored and all(f.endswith(".zstd.parquet") for f in stored)
