@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factline.contracts import CUSTOMERS
-from factline.sinks.runs import read_run, run_folder_sink
+from factline.sinks.runs import COMPRESSION, read_run, run_folder_sink
 from factline.sources.csv import CSV_OPTIONS, DEFAULT_FILE_NAMES, read_csv_text
 from factline.sources.filesystem import FileSystem
 from factline.sources.snapshots import MARKER, mark_complete
@@ -32,7 +32,7 @@ def _replace(spark: SparkSession, request: str, name: str, rows: Callable[[], Da
         return
     found_complete = fs.exists(f"{staged}/_SUCCESS")
     if not found_complete:
-        kept(rows()).write.mode("overwrite").parquet(staged)
+        kept(rows()).write.mode("overwrite").parquet(staged, compression=COMPRESSION)
     write(spark.read.parquet(staged))
     fs.mkdirs(done)
     if not found_complete:  # else another run of this request made it, and it holds no erased row

@@ -86,3 +86,13 @@ def test_erasure_can_be_stopped_anywhere_and_repeated(spark, scratch_dir, monkey
         assert is_complete(spark, snap)
     run_fact_job(spark, snap, runs, "later", f"{scratch_dir}/audit")
     assert {r.customer_id for r in read_all_runs(spark, runs).where("run_id = 'later'").collect()} == {"c2", "c4"}
+
+
+def test_erasure_keeps_tables_compressed(spark, scratch_dir):
+    snap = land_snapshot(spark, marketplace(spark), f"{scratch_dir}/in", "20240101_000000")
+    run_fact_job(spark, snap, f"{scratch_dir}/runs", "r1", f"{scratch_dir}/audit")
+    listed = spark.createDataFrame([("ann",)], "customer_unique_id string")
+    erasure.erase_persons(spark, listed, f"{scratch_dir}/requests/1", [snap], f"{scratch_dir}/runs")
+    for folder, end in ((f"{snap}/customers", ".csv.gz"), (f"{scratch_dir}/runs/r1", ".zstd.parquet")):
+        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert parts and all(f.endswith(end) for f in parts)
