@@ -1,16 +1,19 @@
-"""Licence notices in texts, found by wording and ranked by conditional compression.
-
-The wording of every template is searched, word for word, in whole paragraphs, so a
-notice may be wrapped over lines and stand in a comment. A sentence that says what a
-template says compresses well once the compressor has seen the template: where
-several templates fit the same words, the one that saves most as raw zstandard
-dictionary names the licence.
+"""Licence notices in texts, ranked by conditional compression and confirmed by their words.
+
+A passage that says what a template says compresses better once the compressor has seen
+the template. Texts are taken in blocks of about a template's length, and each block is
+compressed with every template as raw zstandard dictionary. The templates are then
+compared with the block word by word, the one that saves most first, and of those that
+fit the same words it names the licence. Up to one word in ``WORDS_PER_DIFFERENCE`` may be
+another, missing or added, but not a licence's name or version. Line breaks and comment
+marks don't count.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -23,12 +26,16 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License 2.0."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Licensed under the terms of the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("BSD", "Licensed under the BSD _ License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "licensed under the GNU General Public License v2.0."),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "licensed under the GNU General Public License v3.0."),
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("LGPL", "licensed under the GNU Lesser General Public License _"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License _"),
@@ -45,8 +52,18 @@ TEMPLATES = [
     ("proprietary", "All rights reserved."),
 ]
 
-CUES = r"(?i)licen[sc]e|reserved|hereby|redistribution|public"
-"""Words of which every template has one; a paragraph without them can't hold a notice."""
+#: Identifiers in lines such as "SPDX-License-Identifier: MIT", by licence.
+IDENTIFIERS = {
+    "Apache-2.0": ["Apache-2.0"], "MIT": ["MIT"], "ISC": ["ISC"], "BSD": ["BSD-2-Clause", "BSD-3-Clause"], "MPL-2.0": ["MPL-2.0"], "CC0-1.0": ["CC0-1.0"],
+    "GPL-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"], "GPL-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"], "AGPL-3.0": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+}
+TEMPLATES += [(name, f"SPDX-License-Identifier: {one}") for name, own in IDENTIFIERS.items() for one in own]
+
+WORDS_PER_DIFFERENCE = 5
+
+CUES = r"(?i)licen[sc]e|\bcc(?:0|\b)|reserved|software|redistribution|binary|modification|permitted|conditions|permission|modify|distribute|hereby"
+"""Words of which a notice has one, whichever of its words differ; text without them isn't compressed."""
 
 MARKS = r"\s#*/%;|<>!=-"
 """White space and the characters that mark comments, for use in a regular expression's set."""
@@ -67,17 +84,31 @@ def _words(text: str) -> list[str]:
     return [w for w in map(_word, text.split()) if w]
 
 
-@lru_cache(maxsize=1)
-def _wordings() -> list[re.Pattern]:
-    """Per template a pattern for words that each follow a space, with a line break after those that end a sentence.
+class Wording(NamedTuple):
+    """A template's words; ``fixed``: names and versions, which may not differ; ``open``: words after which any others may stand."""
 
-    ``_`` stands for any words up to the end of the sentence.
-    """
+    words: list[str]
+    fixed: list[bool]
+    open: list[bool]
+
+    @property
+    def tolerance(self) -> int:
+        return len(self.words) // WORDS_PER_DIFFERENCE
+
+    @property
+    def reach(self) -> int:
+        """Words that a notice may take up, as the next power of two."""
+        return 1 << (len(self.words) + self.tolerance - 1).bit_length()
+
+
+@lru_cache(maxsize=1)
+def wordings() -> list[Wording]:
     found = []
     for _, text in TEMPLATES:
-        words = _words(text.removesuffix("_"))
-        parts = [r"(?: [^ \n]+)*?" if w == "_" else f" {re.escape(w)}" + ("" if words[i + 1 : i + 2] == ["_"] else r"\n?") for i, w in enumerate(words)]
-        found.append(re.compile("".join(parts) + "(?= |$)"))
+        parts = text.removesuffix("_").split()
+        kept = [i for i, part in enumerate(parts) if part != "_"]
+        fixed = [i > 0 and re.search(r"[A-Z0-9]", parts[i]) is not None for i in kept]
+        found.append(Wording([_word(parts[i]) for i in kept], fixed, [parts[i + 1 : i + 2] == ["_"] for i in kept]))
     return found
 
 
@@ -89,36 +120,87 @@ def _compressors() -> tuple:
     return plain, seen
 
 
-@lru_cache(maxsize=1 << 14)
-def _saved(sentence: str, template: int) -> float:
-    """Share of the compressed size of ``sentence`` that knowing the template saves."""
+@lru_cache(maxsize=1 << 12)
+def _saved(block: str, reach: int) -> list[tuple[int, int]]:
+    """(bytes saved, template): by how much each template of that ``reach`` makes ``block`` compress better, the most first."""
+    plain, seen = _compressors()
+    data = block.encode()
+    size = len(plain.compress(data))
+    saved = [(size - len(seen[i].compress(data)), i) for i, wording in enumerate(wordings()) if wording.reach == reach]
+    return sorted(saved, key=lambda s: -s[0])
+
+
+def _share_saved(sentence: str, template: int) -> float:
     plain, seen = _compressors()
     return 1 - len(seen[template].compress(sentence.encode())) / len(plain.compress(sentence.encode()))
 
 
+def places(wording: Wording, words: list[str], ends: list[bool]) -> list[tuple[int, int, int]]:
+    """(differences, first, last) of the places in ``words`` that say the wording within its tolerance.
+
+    ``ends`` marks words that end a sentence. Only words of the wording itself may do so
+    within a notice. No word may stand between two fixed ones.
+    """
+    n, most, found, there = len(wording.words), wording.tolerance, [], set(words)
+    missing = [fixed for own, fixed in zip(wording.words, wording.fixed) if own not in there]
+    if any(missing) or len(missing) > most:
+        return []
+    never = (most + 1, 0)
+    before = [never] * (n + 1)  # by number of words of the template so far: (differences, first word)
+    for at, word in enumerate(words):
+        before[0], now = (0, at), [never] * (n + 1)
+        for i, own in enumerate(wording.words):
+            if word == own:
+                best = never if wording.open[i] and ends[at] else before[i]
+            elif wording.fixed[i] or ends[at]:
+                best = never
+            else:
+                best = (before[i][0] + 1, before[i][1])
+            if i + 1 < n and not ends[at]:
+                if wording.open[i]:
+                    best = min(best, before[i + 1])
+                elif not (wording.fixed[i] and wording.fixed[i + 1]):
+                    best = min(best, (before[i + 1][0] + 1, before[i + 1][1]))
+            if i and not wording.fixed[i]:
+                best = min(best, (now[i][0] + 1, now[i][1]))
+            now[i + 1] = best
+        if now[n][0] <= most:
+            found.append((*now[n], at))
+        before = now
+    return found
+
+
 def notices(paragraph: str) -> list[dict]:
     """The licences that ``paragraph`` declares, in order, each with the sentence around its wording.
 
-    A sentence also ends with its line, except within the wording.
+    A sentence also ends with its line, except within the wording. ``saved`` is the share
+    of the sentence's compressed size that knowing the template saves.
     """
     text = HYPHEN_BREAK.sub("", LINE_START.sub("", paragraph))
     tokens = [(w, m.start(), m.end()) for m in re.finditer(r"\S+", text) if (w := _word(m[0]))]
-    joined = "".join(f" {w}\n" if text[end - 1] in ".!?" else f" {w}" for w, _, end in tokens)
-    found = []
-    for i, wording in enumerate(_wordings()):
-        for match in wording.finditer(joined):
-            first = joined.count(" ", 0, match.start())
-            last = first + match[0].count(" ") - 1
-            ends = SENTENCE_END.finditer(text, 0, tokens[first][1])
-            start = max((m.end() for m in ends), default=0)
-            end = SENTENCE_END.search(text, tokens[last][2])
-            sentence = LINE_BREAK.sub(" ", text[start : end.start() if end else len(text)])
-            extra = len(_words(sentence)) - len([w for w in _words(TEMPLATES[i][1]) if w != "_"])
-            found.append((first, last, {"license": TEMPLATES[i][0], "sentence": sentence, "saved": _saved(sentence, i), "extra_words": extra}))
+    words, ends = [w for w, _, _ in tokens], [text[end - 1] in ".!?" for _, _, end in tokens]
+    cue, found, opened = re.compile(CUES), [], {}
+    for reach in sorted({w.reach for w in wordings()}):
+        for start in range(0, len(words), reach):  # a notice that starts in the first half of a block ends in it
+            own, own_ends = words[start : start + 2 * reach], ends[start : start + 2 * reach]
+            block = LINE_BREAK.sub(" ", text[tokens[start][1] : tokens[start + len(own) - 1][2]])
+            if not cue.search(block):
+                continue
+            for saved, i in _saved(block, reach):
+                if any(wordings()[i].open):  # may reach beyond the block
+                    opened[i] = max(saved, opened.get(i, 0))
+                else:
+                    found += [(differences, -saved, start + first, start + last, i) for differences, first, last in places(wordings()[i], own, own_ends) if first < reach]
+    for i, saved in opened.items():
+        found += [(differences, -saved, first, last, i) for differences, first, last in places(wordings()[i], words, ends)]
     chosen = []
-    for first, last, one in sorted(found, key=lambda f: -f[2]["saved"]):
+    for differences, _, first, last, i in sorted(found, key=lambda f: (f[1], f[0])):
         if all(last < a or first > b for a, b, _ in chosen):
-            chosen.append((first, last, one))
+            ends_before = SENTENCE_END.finditer(text, 0, tokens[first][1])
+            begin = max((m.end() for m in ends_before), default=0)
+            end = SENTENCE_END.search(text, tokens[last][2])
+            sentence = LINE_BREAK.sub(" ", text[begin : end.start() if end else len(text)])
+            chosen.append((first, last, {"license": TEMPLATES[i][0], "sentence": sentence, "saved": _share_saved(sentence, i), "extra_words": len(_words(sentence)) - len(wordings()[i].words)}))
     return [one for _, _, one in sorted(chosen, key=lambda f: f[0])]
 
 
@@ -128,7 +210,7 @@ def notice(sentence: str) -> dict | None:
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: doc_id, licenses (sorted, each once) and notices, every wording that declares one with its sentence.
+    """Per row: doc_id, licenses (sorted, each once) and notices, every passage that declares one with its sentence.
 
     The whole text is searched, paragraph by paragraph; line breaks and comment
     marks count as spaces. Texts without notices, NULL and empty ones too, have

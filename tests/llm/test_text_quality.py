@@ -1,9 +1,10 @@
 """Quality rules, licence notices and the text of web pages."""
 
+import re
 import textwrap
 
 from factline.llm.html_text import Blocks, labels, page_text, trained, training_pages
-from factline.llm.license_scan import TEMPLATES, license_notices, notice, notices
+from factline.llm.license_scan import CUES, TEMPLATES, license_notices, notice, notices, wordings
 from factline.llm.quality_rules import host_rates, quality_verdicts
 
 
@@ -42,6 +43,29 @@ def test_every_wording_is_found_in_wrapped_comments(spark):
     assert [r.licenses for r in got] == expected
 
 
+def test_notices_in_other_words_are_found():
+    terms = next(text for name, text in TEMPLATES if name == "MIT" and "person" in text)
+    said = {
+        "This tool is distributed under the MIT License.": ["MIT"], "Licensed under the terms of the MIT license": ["MIT"], "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        terms.replace("person", "individual"): ["MIT"], "Made available under the Apache License, Version 2.0.": ["Apache-2.0"], "Photos are shared under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under the GNU Lesser General Public License, version 3.": ["LGPL"], "Licensed under CC BY ND 4.0.": [],
+        "The article compares the MIT License with the Apache License, Version 2.0.": [], "A licence to use the software is permitted under two conditions.": [],
+    }
+    assert {text: [n["license"] for n in notices(text)] for text in said} == said
+
+
+def test_no_notice_within_the_tolerance_lacks_a_cue():
+    for wording in wordings():
+        cues = [fixed for word, fixed in zip(wording.words, wording.fixed) if re.search(CUES, word)]
+        assert any(cues) or len(cues) > wording.tolerance, wording.words
+
+
+def test_notices_anywhere_in_a_long_paragraph():
+    for before in range(0, 140, 7):
+        text = " ".join(["word"] * before + ["Released under the MIT License."] + ["more"] * 90 + ["text. All rights reserved."])
+        assert [n["license"] for n in notices(text)] == ["MIT", "proprietary"]
+
+
 def test_sentence_of_a_wrapped_notice():
     (found,) = notices("/* Title\n * Source code subject to the terms of the\n * Mozilla Public License, v. 2.0. See below.\n */")
     assert found["sentence"] == "Source code subject to the terms of the Mozilla Public License, v. 2.0." and found["extra_words"] == 2
