@@ -32,6 +32,18 @@ def test_dedups_limit_each_group_before_the_shuffle(spark):
     assert plan.count("row_number(), 1, Final") == 3
 
 
+def test_shuffles_move_no_value_that_can_be_computed_after_them(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(fq.order_facts(spark, f"{data_root()}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    facts, below = plan.split("\n", 1)
+    assert "total_value" in facts and "total_value" not in below
+    item_dedup = re.split(r"WindowGroupLimit \[order_id#\d+, order_item_id", below)[-1].split("FileScan")[0]
+    assert "try_cast" not in item_dedup
+
+
 def test_city_revenue_is_partially_aggregated_and_top_k(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
