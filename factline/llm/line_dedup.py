@@ -1,19 +1,27 @@
 """Lines that repeat an earlier line of the corpus, up to a few edits.
 
 Longer lines may differ by more edits, one per ``CHARS_PER_EDIT`` characters. If k edits
-are allowed, one of the first k + 1 segments of a line stands unchanged in the other, and
-the segments before it hold exactly as many edits as they are, so it has moved by no more
-than that. Segments are looked up by their hash at these few places. Lines that share one
-are compared by length, by how often some letters occur, and last by edit distance, until
-an earlier line is found that is near.
+are allowed, a line has k + 1 segments, the first half placed from its start and the
+others from its end. One of them stands unchanged in a near line, with exactly as many edits
+between it and that end as there are segments, so it has moved by no more than that.
+Segments are looked up by their hash at these few places. Lines that share one are compared
+by length, by how often some letters occur, and last by edit distance, until an earlier line
+is found that is near.
+
+Only hashes of lines and segments are shuffled. The text is read again for lines that
+share a segment with another one.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factline.llm.shared import bind, numbered, staged, with_text
+from factline.llm.token_ids import slices
+from factline.llm.words import MIX, mixed
 
 MAX_EDITS = 4
 CHARS_PER_EDIT = 20
@@ -23,35 +31,59 @@ MIN_CHARS = CHARS_PER_EDIT
 LETTERS = " etaoinsrl"
 """An edit changes the counts of at most two of them by one."""
 
+SIZES = [CHARS_PER_EDIT * edits for edits in range(1, MAX_EDITS + 1)]
+"""Least lengths of the size classes: one at each further edit, then each a quarter longer, so that segments grow with the lines."""
+while SIZES[-1] < 1 << 31:
+    SIZES.append(SIZES[-1] * 5 // 4)
+
 
 def allowed_edits(length: Column) -> Column:
     """Edits by which a line may differ from another one of ``length`` characters or more."""
     return F.least(F.floor(length / CHARS_PER_EDIT), F.lit(MAX_EDITS)).cast("int")
 
 
-def _sizes(length: Column) -> Column:
-    """The size classes of a line, by their least length: its own, and the one below if shorter lines there may be near.
+def segment_keys(lines: list[str], moved: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, how many each line has): hashes of all lines' segments, with ``moved`` also of what stands where edits may have moved them to.
 
-    Classes start at each further edit, then at each doubling, so that segments grow with the lines.
+    A line that is hardly longer than its size class has keys of the class below too, as shorter lines there may be near.
     """
-    most = MAX_EDITS * CHARS_PER_EDIT
-    doubled = F.lit(most) * F.pow(F.lit(2), F.length(F.bin(F.floor(length / most))) - 1)
-    own = F.when(length < most, F.floor(length / CHARS_PER_EDIT) * CHARS_PER_EDIT).otherwise(doubled).cast("int")
-    below = lambda size: F.when(size <= most, size - CHARS_PER_EDIT).otherwise(size / 2).cast("int")
-    return bind(own, lambda size: F.when((length < size + MAX_EDITS) & (size > MIN_CHARS), F.array(size, below(size))).otherwise(F.array(size)))
+    text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    powers = lambda base: np.cumprod(np.append(np.uint64(1), np.full(len(text), base, np.uint64)))
+    forth, back = powers(int(MIX)), powers(pow(int(MIX), -1, 1 << 64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * forth[:-1])])
+
+    length = np.fromiter(map(len, lines), np.int64, len(lines))
+    first = np.cumsum(length) - length
+    sizes = np.array(SIZES)
+    own = np.searchsorted(sizes, length, side="right") - 1
+    keys, there = [], []
+    for kind, used in ((own, own >= 0), (own - 1, (own > 0) & (length < sizes[own] + MAX_EDITS))):
+        size = sizes[np.maximum(kind, 0)]
+        edits = np.minimum(size // CHARS_PER_EDIT, MAX_EDITS)
+        width = size // (edits + 1)
+        for i in range(MAX_EDITS // 2 + 1):
+            for shift in range(-i, i + 1) if moved else [0]:
+                for end, wanted in ((0, i <= edits // 2), (1, i < edits - edits // 2)):
+                    start = length - width * (i + 1) + shift if end else width * i + shift
+                    held = used & wanted & (start >= 0) & (start + width <= length)
+                    at = np.where(held, first + start, 0)
+                    code = (sums[np.where(held, at + width, 0)] - sums[at]) * back[at]
+                    keys.append(mixed(code + mixed((size * 16 + 2 * i + end).astype(np.uint64))))
+                    there.append(held)
+    there = np.stack(there, axis=1)
+    return np.stack(keys, axis=1)[there].view(np.int64), there.sum(axis=1)
 
 
 def _segments(lines: DataFrame, moved: bool) -> DataFrame:
-    """(key, place) of each line's segments, with ``moved`` also of what stands where edits may have moved them to."""
-    edits = allowed_edits(F.col("size"))
-    width = F.floor(F.col("size") / (edits + 1)).cast("int")
-    keys = []
-    for i in range(MAX_EDITS + 1):
-        for shift in range(-i, i + 1) if moved else [0]:
-            key = F.xxhash64("size", F.lit(i), F.substring("line", width * i + shift + 1, width))
-            keys.append(F.when(edits >= i, key))
-    sized = lines.select("place", "line", F.explode(_sizes(F.char_length("line"))).alias("size"))
-    return sized.select("place", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL")
+    """(key, id) of each line's ``segment_keys``."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        found = [segment_keys(part, moved) for part in slices(texts)] or [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        values, counts = map(np.concatenate, zip(*found))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
+
+    return lines.select("id", keys("line").alias("keys")).select(F.explode("keys").alias("key"), "id")
 
 
 def within_edits(left: Column, right: Column, edits: int | Column) -> Column:
@@ -60,19 +92,23 @@ def within_edits(left: Column, right: Column, edits: int | Column) -> Column:
 
 
 def _edited(lines: DataFrame) -> DataFrame:
-    """(place) of the ``lines`` (place, line), all different, that are near an earlier one."""
+    """(hash) of the ``lines`` (place, hash, line) that are near an earlier one of another text."""
+    lines = lines.where(F.char_length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
     index = _segments(lines, moved=False)
-    earliest = index.groupBy("key").agg(F.min("place").alias("earliest"))
-    looked = staged(_segments(lines, moved=True).join(earliest, "key").where("earliest < place").select("key", "place").distinct(), "shared-segments")
-    index = index.join(looked.select("key").distinct(), "key", "left_semi")
+    ends = index.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    shared = _segments(lines, moved=True).join(ends, "key").where("id != least OR id != greatest")
+    looked = staged(shared.select("key", "id").distinct(), "shared-segments")
+    index = staged(index.join(looked.select("key").distinct(), "key", "left_semi").distinct(), "segments-found")
 
+    ids = looked.select("id").union(index.select("id")).distinct()
     counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS))
-    details = lambda places: places.join(lines, "place").select("key", "place", "line", F.char_length("line").alias("length"), counts.alias("counts"))
-    late, early = staged(details(looked), "later-lines").alias("b"), staged(details(index), "earlier-lines").alias("a")
+    texts = lines.join(ids, "id", "left_semi").groupBy("id", "hash").agg(F.min("place").alias("place"), F.first("line").alias("line"))
+    texts = staged(texts.withColumns({"length": F.char_length("line"), "counts": counts}), "lines-to-compare")
+    late, early = looked.join(texts, "id").alias("b"), index.join(texts, "id").alias("a")
     edits = allowed_edits(F.least("a.length", "b.length"))
     apart = sum((F.abs(F.col("a.counts")[i] - F.col("b.counts")[i]) for i in range(len(LETTERS))), F.lit(0))
     near = (F.abs(F.col("a.length") - F.col("b.length")) <= edits) & (apart <= 2 * edits) & within_edits(F.col("a.line"), F.col("b.line"), edits)
-    return late.join(early, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")) & near, "left_semi").select("place").distinct()
+    return late.join(early, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")) & near, "left_semi").select("hash").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -84,10 +120,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     split = split.select(F.struct("doc_id", "n").alias("place"), F.unhex(F.md5("line")).alias("hash"), "line")
-    firsts = staged(split.groupBy("hash", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
-    edited = _edited(firsts.where(F.char_length("line") >= MIN_CHARS).select("place", "line")).withColumn("edited", F.lit(True))
+    edited = _edited(split).withColumn("edited", F.lit(True))
 
-    dropping = firsts.join(edited, "place", "left").where("n > 1 OR edited").select("hash", F.col("place").alias("first"), F.coalesce("edited", F.lit(False)).alias("edited"))
+    firsts = split.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    dropping = firsts.join(edited, "hash", "left").where("n > 1 OR edited").select("hash", "first", F.coalesce("edited", F.lit(False)).alias("edited"))
     lines = split.select("place", "hash").join(dropping, "hash").where("edited OR place != first")
     return lines.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.n")).alias("lines"))
 

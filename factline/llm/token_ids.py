@@ -22,7 +22,7 @@ vocabularies that drop white space don't either, so the chunks between can be en
 MAX_CHUNKS = 800_000
 """Distinct chunks remembered by a worker before it starts anew; bounds its memory."""
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 400_000
 """Text encoded in one step, but for longer single texts."""
 
 
