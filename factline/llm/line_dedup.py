@@ -14,14 +14,10 @@ share a segment with another one.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factline.llm.shared import bind, numbered, staged, with_text
-from factline.llm.token_ids import slices
-from factline.llm.words import MIX, mixed
 
 MAX_EDITS = 4
 CHARS_PER_EDIT = 20
@@ -31,59 +27,36 @@ MIN_CHARS = CHARS_PER_EDIT
 LETTERS = " etaoinsrl"
 """An edit changes the counts of at most two of them by one."""
 
-SIZES = [CHARS_PER_EDIT * edits for edits in range(1, MAX_EDITS + 1)]
-"""Least lengths of the size classes: one at each further edit, then each a quarter longer, so that segments grow with the lines."""
-while SIZES[-1] < 1 << 31:
-    SIZES.append(SIZES[-1] * 5 // 4)
-
 
 def allowed_edits(length: Column) -> Column:
     """Edits by which a line may differ from another one of ``length`` characters or more."""
     return F.least(F.floor(length / CHARS_PER_EDIT), F.lit(MAX_EDITS)).cast("int")
 
 
-def segment_keys(lines: list[str], moved: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, how many each line has): hashes of all lines' segments, with ``moved`` also of what stands where edits may have moved them to.
+def _sizes(length: Column) -> Column:
+    """The size classes of a line, by their least length: its own, and the one below if shorter lines there may be near.
 
-    A line that is hardly longer than its size class has keys of the class below too, as shorter lines there may be near.
+    Classes start at each further edit, then at each doubling, so that segments grow with the lines.
     """
-    text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    powers = lambda base: np.cumprod(np.append(np.uint64(1), np.full(len(text), base, np.uint64)))
-    forth, back = powers(int(MIX)), powers(pow(int(MIX), -1, 1 << 64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * forth[:-1])])
-
-    length = np.fromiter(map(len, lines), np.int64, len(lines))
-    first = np.cumsum(length) - length
-    sizes = np.array(SIZES)
-    own = np.searchsorted(sizes, length, side="right") - 1
-    keys, there = [], []
-    for kind, used in ((own, own >= 0), (own - 1, (own > 0) & (length < sizes[own] + MAX_EDITS))):
-        size = sizes[np.maximum(kind, 0)]
-        edits = np.minimum(size // CHARS_PER_EDIT, MAX_EDITS)
-        width = size // (edits + 1)
-        for i in range(MAX_EDITS // 2 + 1):
-            for shift in range(-i, i + 1) if moved else [0]:
-                for end, wanted in ((0, i <= edits // 2), (1, i < edits - edits // 2)):
-                    start = length - width * (i + 1) + shift if end else width * i + shift
-                    held = used & wanted & (start >= 0) & (start + width <= length)
-                    at = np.where(held, first + start, 0)
-                    code = (sums[np.where(held, at + width, 0)] - sums[at]) * back[at]
-                    keys.append(mixed(code + mixed((size * 16 + 2 * i + end).astype(np.uint64))))
-                    there.append(held)
-    there = np.stack(there, axis=1)
-    return np.stack(keys, axis=1)[there].view(np.int64), there.sum(axis=1)
-
-
-def _segments(lines: DataFrame, moved: bool) -> DataFrame:
-    """(key, id) of each line's ``segment_keys``."""
-
-    @F.arrow_udf("array<bigint>")
-    def keys(texts: pa.Array) -> pa.Array:
-        found = [segment_keys(part, moved) for part in slices(texts)] or [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        values, counts = map(np.concatenate, zip(*found))
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
-
-    return lines.select("id", keys("line").alias("keys")).select(F.explode("keys").alias("key"), "id")
+    most = MAX_EDITS * CHARS_PER_EDIT
+    doubled = F.lit(most) * F.pow(F.lit(2), F.length(F.bin(F.floor(length / most))) - 1)
+    own = F.when(length < most, F.floor(length / CHARS_PER_EDIT) * CHARS_PER_EDIT).otherwise(doubled).cast("int")
+    below = lambda size: F.when(size <= most, size - CHARS_PER_EDIT).otherwise(size / 2).cast("int")
+    return bind(own, lambda size: F.when((length < size + MAX_EDITS) & (size > MIN_CHARS), F.array(size, below(size))).otherwise(F.array(size)))
+
+
+def segments(lines: DataFrame, moved: bool) -> DataFrame:
+    """(key, id) of the segments of ``lines`` (id, line), with ``moved`` also of what stands where edits may have moved them to."""
+    edits = allowed_edits(F.col("size"))
+    width = F.floor(F.col("size") / (edits + 1)).cast("int")
+    half = F.floor(edits / 2)
+    keys = []
+    for i in range(MAX_EDITS // 2 + 1):
+        for shift in range(-i, i + 1) if moved else [0]:
+            for side, start, held in (("start", width * i, half >= i), ("end", F.col("length") - width * (i + 1), edits - half > i)):
+                keys.append(F.when(held, F.xxhash64("size", F.lit(i), F.lit(side), F.substring("line", start + shift + 1, width))))
+    sized = lines.withColumn("length", F.char_length("line")).select("id", "line", "length", F.explode(_sizes(F.col("length"))).alias("size"))
+    return sized.select(F.explode(F.array(*keys)).alias("key"), "id").where("key IS NOT NULL")
 
 
 def within_edits(left: Column, right: Column, edits: int | Column) -> Column:
@@ -94,9 +67,9 @@ def within_edits(left: Column, right: Column, edits: int | Column) -> Column:
 def _edited(lines: DataFrame) -> DataFrame:
     """(hash) of the ``lines`` (place, hash, line) that are near an earlier one of another text."""
     lines = lines.where(F.char_length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
-    index = _segments(lines, moved=False)
+    index = segments(lines, moved=False)
     ends = index.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
-    shared = _segments(lines, moved=True).join(ends, "key").where("id != least OR id != greatest")
+    shared = segments(lines, moved=True).join(ends, "key").where("id != least OR id != greatest")
     looked = staged(shared.select("key", "id").distinct(), "shared-segments")
     index = staged(index.join(looked.select("key").distinct(), "key", "left_semi").distinct(), "segments-found")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factline.llm import substring_dedup
 from factline.llm.components import connected_groups
 from factline.llm.exact_dedup import exact_duplicates
-from factline.llm.line_dedup import segment_keys, within_edits, without_repeated_lines
+from factline.llm.line_dedup import MIN_CHARS, segments, within_edits, without_repeated_lines
 from factline.llm.minhash_dedup import marks, near_duplicates, shingle_set, shingles
 from factline.llm.substring_dedup import without_repeated_passages
 from factline.llm.words import codes
@@ -77,21 +77,25 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert [r.text for r in out.where("text != ''").orderBy("doc_id").collect()] == left
 
 
-def test_few_lookups_find_every_line_within_four_edits():
-    counts = segment_keys(["x" * n for n in (19, 30, 50, 70, 90, 200, 80, 100)], moved=True)[1]
-    assert counts.tolist() == [0, 2, 5, 8, 13, 13, 8 + 13, 13 + 13]  # the last two may also be near lines of the size class below
-    rng = random.Random(8)
-    for size in [80, 99, 100, 103, 125, 300] * 40:
-        line = "".join(rng.choice("abcdefgh é漢") for _ in range(size))
-        other = line
+def test_few_lookups_find_every_line_within_four_edits(spark):
+    def keys(lines, moved):
+        found = [[] for _ in lines]
+        for r in segments(spark.createDataFrame(list(enumerate(lines)), "id long, line string"), moved).collect():
+            found[r.id].append(r.key)
+        return found
+
+    counts = [len(k) for k in keys(["x" * n for n in (MIN_CHARS + 10, 50, 70, 90, 200, 80, 160)], moved=True)]
+    assert counts == [2, 5, 8, 13, 13, 8 + 13, 13 + 13]  # the last two may also be near lines of the size class below
+    rng, early, late = random.Random(8), [], []
+    for size in [80, 99, 100, 103, 160, 300] * 40:
+        line = other = "".join(rng.choice("abcdefgh é漢") for _ in range(size))
         for _ in range(4):
             at = rng.randrange(len(other) + 1)
             other = other[:at] + rng.choice(["", "X", "Y" + other[at : at + 1]]) + other[at + 1 :]
-        if len(other) < 80:
-            continue
-        for early, late in ((line, other), (other, line)):
-            keys, _ = segment_keys([late], moved=True)
-            assert set(segment_keys([early], moved=False)[0]) & set(keys)
+        if len(other) >= 80:
+            early += [line, other]
+            late += [other, line]
+    assert all(set(a) & set(b) for a, b in zip(keys(early, moved=False), keys(late, moved=True)))
 
 
 def test_lines_that_share_most_of_their_text(spark):
